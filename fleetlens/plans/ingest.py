@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import event_ts, local_date
+from fleetlens.plans import _sql
 from fleetlens.operators import pings as P
 from fleetlens.operators.state import latest_state
 from fleetlens.session import work_path
@@ -93,3 +94,73 @@ def gps_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.with_event_time(read_table(spark, tables_dir, "ping_log"))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_ALPHA_PARSE = f"""
+alpha_split AS (
+  SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM alpha_lines WHERE line IS NOT NULL),
+alpha_typed AS (
+  SELECT line_id, len(f) AS n, {_sql.strip("f[1]")} AS vin, {_sql.dec(_sql.strip("f[2]"))} AS latitude,
+         {_sql.dec(_sql.strip("f[3]"))} AS longitude, {_sql.dec(_sql.strip("f[4]"))} AS time
+  FROM alpha_split),
+alpha_ok AS (
+  SELECT line_id, vin, latitude, longitude, time, CAST(0 AS BIGINT) AS sequence,
+         CAST(NULL AS VARCHAR[]) AS obd_codes, 'alpha' AS source
+  FROM alpha_typed
+  WHERE n = 4 AND vin <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL AND time IS NOT NULL)"""
+
+_BETA_PARSE = f"""
+beta_used AS (
+  SELECT page_id, body FROM beta_pages
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
+beta_elems AS (
+  SELECT page_id, unnest(json_extract(body, '$[*]')) AS e,
+         unnest(range(CAST(json_array_length(body) AS BIGINT))) AS element
+  FROM beta_used),
+beta_ok AS (
+  SELECT page_id, CAST(element AS INTEGER) AS element, json_extract_string(e, '$.vin') AS vin,
+         CAST(json_extract(e, '$.latitude') AS DOUBLE) AS latitude,
+         CAST(json_extract(e, '$.longitude') AS DOUBLE) AS longitude,
+         CAST(json_extract(e, '$.time') AS DOUBLE) AS time,
+         CAST(json_extract(e, '$.sequence') AS BIGINT) AS sequence,
+         CASE WHEN json_type(e, '$.obd_codes') = 'ARRAY' THEN json_extract_string(e, '$.obd_codes[*]') END
+           AS obd_codes
+  FROM beta_elems
+  WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.vin') = 'VARCHAR'
+    AND json_type(e, '$.latitude') IN {_sql.NUMBER_JSON_TYPES} AND json_type(e, '$.longitude') IN {_sql.NUMBER_JSON_TYPES}
+    AND json_type(e, '$.time') IN {_sql.NUMBER_JSON_TYPES} AND json_type(e, '$.sequence') IN {_sql.NUMBER_JSON_TYPES}),
+beta_first AS (
+  SELECT sequence, b.vin, b.latitude, b.longitude, b.time, b.obd_codes, b.page_id FROM (
+    SELECT sequence, min_by(struct_pack(vin, latitude, longitude, time, obd_codes, page_id), (page_id, element)) AS b
+    FROM beta_ok GROUP BY sequence))"""
+
+ALPHA_CSV_INGEST_SQL = f"WITH {_ALPHA_PARSE} SELECT * FROM alpha_ok"
+
+BETA_JSON_INGEST_SQL = f"WITH {_BETA_PARSE} SELECT page_id, element, vin, latitude, longitude, time, sequence, obd_codes FROM beta_ok"
+
+BETA_CURSOR_FEED_SQL = f"WITH {_BETA_PARSE} SELECT * FROM beta_first"
+
+INGEST_REJECTS_SQL = f"""WITH {_ALPHA_PARSE}, {_BETA_PARSE}
+SELECT 'alpha' AS source, line_id AS record_id, CAST(NULL AS INTEGER) AS element FROM alpha_lines
+  WHERE line_id NOT IN (SELECT line_id FROM alpha_ok)
+UNION ALL
+SELECT 'beta', page_id, CAST(NULL AS INTEGER) FROM beta_pages WHERE page_id NOT IN (SELECT page_id FROM beta_used)
+UNION ALL
+SELECT 'beta', page_id, CAST(element AS INTEGER) FROM beta_elems
+  WHERE (page_id, CAST(element AS INTEGER)) NOT IN (SELECT (page_id, element) FROM beta_ok)"""
+
+PING_UNION_SQL = f"""WITH {_ALPHA_PARSE}, {_BETA_PARSE}
+SELECT source, vin, latitude, longitude, time, sequence, obd_codes FROM alpha_ok
+UNION ALL
+SELECT 'beta', vin, latitude, longitude, time, sequence, obd_codes FROM beta_ok"""
+
+GPS_INGEST_SQL = f"""WITH {_ALPHA_PARSE}, {_BETA_PARSE}, rows AS (
+  SELECT DISTINCT vin, latitude, longitude, time, CAST(0 AS BIGINT) AS sequence, CAST(NULL AS VARCHAR[]) AS obd_codes,
+         'alpha' AS source FROM alpha_ok
+  UNION ALL
+  SELECT vin, latitude, longitude, time, sequence, obd_codes, 'beta' FROM beta_first)
+SELECT *, {_sql.ts("time")} AS ts FROM rows"""
+
+EVENT_TIME_ASSIGNMENT_SQL = f"SELECT *, {_sql.ts('time')} AS ts FROM ping_log"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import epoch_seconds
+from fleetlens.plans import _sql
 from fleetlens.operators import crash, geofence, motion, status
 from fleetlens.operators import pings as P
 from fleetlens.operators.spatial import area_lookup as lookup_area
@@ -178,3 +179,118 @@ def window_verdicts(speeds: DataFrame) -> DataFrame:
     """Speed verdicts as ``(vin, time, speed)`` at each window's end, in epoch seconds."""
     return speeds.select("vin", epoch_seconds("window_end").alias("time"), "speed")
 
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+CITY_DIMENSION_LOAD_SQL = f"WITH {_sql.CITIES} SELECT * FROM cities"
+
+AREA_DIMENSION_LOAD_SQL = f"WITH {_sql.AREAS} SELECT * FROM areas"
+
+CRASH_CODE_FILTER_SQL = "SELECT * FROM ping_log WHERE list_contains(obd_codes, 'B0001')"
+
+GRID_CELL_ASSIGNMENT_SQL = """SELECT vin, time, latitude, longitude, CAST(floor(latitude / 1.0) AS BIGINT) AS cell_lat,
+  CAST(floor(longitude / 1.0) AS BIGINT) AS cell_lon FROM ping_log"""
+
+RESENT_PING_DEDUP_SQL = """SELECT vin, latitude, longitude, time, sequence, obd_codes, source,
+  min(ingested_at) AS first_ingested_at, count(*) AS copies
+FROM ping_log GROUP BY vin, latitude, longitude, time, sequence, obd_codes, source"""
+
+LATE_PING_HANDLING_SQL = f"WITH {_sql.arrival_marks()} SELECT * FROM marked"
+
+NEAREST_CITY_SQL = f"""WITH {_sql.CITIES},
+p AS (SELECT row_number() OVER () AS rid, vin, time, latitude, longitude FROM ping_log),
+best AS (
+  SELECT p.rid, min({{'d': {_sql.hav("p.latitude", "p.longitude", "c.latitude", "c.longitude")}, 'n': c.name}}) AS b
+  FROM p JOIN cities c ON p.latitude IS NOT NULL AND p.longitude IS NOT NULL GROUP BY p.rid)
+SELECT p.vin, p.time, p.latitude, p.longitude, best.b.n AS city, best.b.d AS distance_m
+FROM p LEFT JOIN best ON p.rid = best.rid"""
+
+AREA_LOOKUP_SQL = f"WITH {_sql.AREAS}, {_sql.located(_sql.fixes())} SELECT * FROM located"
+
+FIRST_CRASH_PER_VEHICLE_SQL = """SELECT vin, f.t AS time, f.s AS sequence, f.la AS latitude, f.lo AS longitude FROM (
+  SELECT vin, min({'t': time, 's': sequence, 'la': latitude, 'lo': longitude}) AS f FROM ping_log
+  WHERE list_contains(obd_codes, 'B0001') AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY vin)"""
+
+FIRST_CRASH_STREAM_SQL = _sql.FIRST_CRASH_ARRIVAL
+
+CRASH_DISPATCH_SQL = f"WITH {_sql.crash_dispatch(_sql.FIRST_CRASH_ARRIVAL)} SELECT * FROM dispatch"
+
+LEG_DISTANCES_SQL = f"WITH {_sql.legs(_sql.fixes())} SELECT * FROM legs"
+
+WINDOW_SPEED_SQL = f"WITH {_sql.window_speed(_sql.fixes())} SELECT * FROM speeds"
+
+_COUNTED_FIXES = f"""
+{_sql.arrival_marks()},
+counted AS (
+  SELECT vin, time, sequence, latitude, longitude,
+         nullif(min(coalesce(watermark, {_sql.NEG_INF})), {_sql.NEG_INF}) AS wm
+  FROM marked WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY vin, time, sequence, latitude, longitude)"""
+
+SLIDING_SPEED_STREAM_SQL = f"""WITH {_COUNTED_FIXES}, {_sql.window_speed("SELECT * FROM counted", counted=True)}
+SELECT * FROM speeds"""
+
+
+def _status_steps(speeds_cte: str) -> str:
+    """Step-by-step replay of the speed rules with a recursive CTE (one step per verdict)."""
+    return f"""WITH RECURSIVE {speeds_cte}, {_sql.STATE_IMPORT},
+verdicts AS (
+  SELECT vin, window_end, speed, row_number() OVER (PARTITION BY vin ORDER BY window_end) AS rn
+  FROM speeds WHERE speed IS NOT NULL),
+steps(vin, rn, window_end, speed, old_status, new_status) AS (
+  SELECT v.vin, v.rn, v.window_end, v.speed, s.status,
+         CASE WHEN s.status = 'CRASHED' THEN s.status WHEN v.speed > 33.528 THEN 'SPEEDING'
+              WHEN s.status IN ('SPEEDING', 'SELECTED') THEN '' ELSE s.status END
+  FROM verdicts v LEFT JOIN state_import s ON v.vin = s.vin WHERE v.rn = 1
+  UNION ALL
+  SELECT v.vin, v.rn, v.window_end, v.speed, st.new_status,
+         CASE WHEN st.new_status = 'CRASHED' THEN st.new_status WHEN v.speed > 33.528 THEN 'SPEEDING'
+              WHEN st.new_status IN ('SPEEDING', 'SELECTED') THEN '' ELSE st.new_status END
+  FROM steps st JOIN verdicts v ON v.vin = st.vin AND v.rn = st.rn + 1)
+SELECT vin, window_end, speed, old_status, new_status FROM steps WHERE old_status IS DISTINCT FROM new_status"""
+
+
+SPEED_STATUS_UPDATE_SQL = _status_steps(_sql.window_speed(_sql.fixes()))
+
+SPEEDER_DETECTION_SQL = _status_steps(
+    f"{_COUNTED_FIXES}, {_sql.window_speed('SELECT * FROM counted', counted=True)}")
+
+DAILY_MILEAGE_SQL = f"""WITH {_sql.legs(_sql.fixes())}
+SELECT vin, {_sql.local_day("time")} AS day, sum(metres) AS metres, count(*) AS legs
+FROM legs WHERE metres IS NOT NULL GROUP BY vin, day"""
+
+MILEAGE_LIMIT_ALERTS_SQL = f"WITH {_sql.mileage_alerts('ping_log')} SELECT * FROM mileage"
+
+MILEAGE_STREAM_SQL = f"""WITH {_sql.arrival_marks()}, used AS (SELECT * EXCLUDE (watermark, on_time) FROM marked
+  WHERE on_time), {_sql.mileage_alerts('used')} SELECT * FROM mileage"""
+
+AREA_TRANSITIONS_SQL = f"WITH {_sql.AREAS}, {_sql.located(_sql.fixes())}, {_sql.TRANSITIONS} SELECT * FROM transitions"
+
+GEOFENCE_EVENTS_SQL = (f"WITH {_sql.AREAS}, {_sql.located(_sql.fixes())}, {_sql.TRANSITIONS}, "
+                       f"{_sql.GEOFENCE_EVENTS} SELECT * FROM geo_events")
+
+GEOFENCE_STREAM_SQL = (f"WITH {_sql.arrival_marks()}, used AS (SELECT * FROM marked WHERE on_time), {_sql.AREAS}, "
+                       f"{_sql.located(_sql.fixes('used'))}, {_sql.TRANSITIONS}, {_sql.GEOFENCE_EVENTS} "
+                       f"SELECT * FROM geo_events")
+
+AREA_MEMBERSHIP_SQL = f"""WITH {_sql.AREAS},
+last_fix AS (
+  SELECT vin, f.la AS latitude, f.lo AS longitude FROM (
+    SELECT vin, max({{'t': time, 's': sequence, 'la': latitude, 'lo': longitude}}) AS f
+    FROM ({_sql.fixes()}) GROUP BY vin)),
+members AS (
+  SELECT min(a.name) AS area, l.vin FROM last_fix l JOIN areas a
+    ON a.min_latitude < l.latitude AND l.latitude < a.max_latitude
+   AND a.min_longitude < l.longitude AND l.longitude < a.max_longitude
+  GROUP BY l.vin)
+SELECT area, vin FROM members
+UNION ALL
+SELECT name, CAST(NULL AS VARCHAR) FROM areas WHERE name NOT IN (SELECT area FROM members)"""
+
+MAP_LAYER_DELTA_SQL = """SELECT vin, tick, l.la AS latitude, l.lo AS longitude, l.t AS time, changes FROM (
+  SELECT vin, date_trunc('second', ingested_at) AS tick, count(*) AS changes,
+         max_by({'la': latitude, 'lo': longitude, 't': time},
+                {'ia': ingested_at, 't': time, 's': sequence, 'la': coalesce(latitude, -'inf'::DOUBLE),
+                 'lo': coalesce(longitude, -'inf'::DOUBLE)}) AS l
+  FROM ping_log GROUP BY vin, tick)"""

@@ -10,8 +10,9 @@ from fleetlens.operators import console, status
 from fleetlens.operators import state as S
 from fleetlens.operators.alerts import alert_rows
 from fleetlens.operators.maplayer import map_layer as layer
+from fleetlens.plans import _sql
 from fleetlens.plans import monitors as M
-from fleetlens.plans.vehicles import maintenance_alerts
+from fleetlens.plans.vehicles import NOTICE_CTES, maintenance_alerts
 from fleetlens.session import work_path
 from fleetlens.sources.snapshot import import_state_docs
 from fleetlens.sources.tables import read_table
@@ -154,3 +155,61 @@ def fleet_status(spark, tables_dir):
     result = folded.join(pos, "vin", "left").select(*S.STATE_COLUMNS)
     result.write.mode("overwrite").parquet(f"{out}/vehicles")
     return spark.read.parquet(f"{out}/vehicles")
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+STATE_JSON_IMPORT_SQL = f"WITH {_sql.STATE_IMPORT} SELECT * FROM state_import"
+
+VEHICLE_LATEST_STATE_SQL = f"WITH {_sql.LATEST} SELECT * FROM latest"
+
+VEHICLE_POSITION_MERGE_SQL = f"WITH {_sql.MERGE} SELECT * FROM merged"
+
+_CRASHED = f"""{_sql.MERGE}, {_sql.crash_dispatch(_sql.FIRST_CRASH_ARRIVAL)},
+crashed AS (
+  SELECT coalesce(m.vin, d.vin) AS vin, m.latitude, m.longitude, m.time, m.sequence, m.obd_codes,
+         CASE WHEN d.vin IS NOT NULL THEN 'CRASHED' ELSE m.status END AS status,
+         CASE WHEN d.vin IS NOT NULL THEN coalesce(d.note, m.note) ELSE m.note END AS note
+  FROM merged m FULL OUTER JOIN dispatch d ON m.vin = d.vin)"""
+
+CRASH_STATUS_UPDATE_SQL = f"WITH {_CRASHED} SELECT * FROM crashed"
+
+_DEFAULT_HIT = f"coalesce(({DEFAULT_PREDICATE}), false)"
+
+SELECT_VEHICLES_SQL = f"""WITH {_sql.MERGE} SELECT vin, latitude, longitude, time, sequence,
+  CASE WHEN {_DEFAULT_HIT} THEN 'SELECTED' ELSE status END AS status, note FROM merged"""
+
+DESELECT_VEHICLES_SQL = f"""WITH {_sql.MERGE} SELECT vin, latitude, longitude, time, sequence,
+  CASE WHEN {_DEFAULT_HIT} THEN '' ELSE status END AS status, note FROM merged"""
+
+ADHOC_QUERY_SQL = f"""WITH {_sql.MERGE} SELECT vin, latitude, longitude, time, sequence, status, note FROM merged
+WHERE {DEFAULT_PREDICATE}"""
+
+MAP_LAYER_SQL = f"""WITH {_sql.STATE_IMPORT} SELECT vin, latitude, longitude, status,
+  CASE WHEN status IS NULL OR status = '' THEN 'blue' WHEN status = 'CRASHED' THEN 'red'
+       WHEN status = 'SELECTED' THEN 'green' ELSE 'yellow' END AS colour,
+  CASE WHEN status IS NULL OR status = '' THEN 6 WHEN status = 'CRASHED' THEN 10
+       WHEN status = 'SELECTED' THEN 6 ELSE 10 END AS size
+FROM state_import"""
+
+STATE_CHANGE_FEED_SQL = "SELECT * FROM ping_log"
+
+STATE_CHANGE_PAIRS_SQL = f"""WITH keyed AS (
+  SELECT *, {{'t': time, 's': sequence, 'la': coalesce(latitude, {_sql.NEG_INF}),
+             'lo': coalesce(longitude, {_sql.NEG_INF})}} AS k FROM ping_log),
+replay AS (
+  SELECT *, max(k) OVER (PARTITION BY vin ORDER BY ingested_at, time, sequence, latitude NULLS FIRST,
+                         longitude NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM keyed)
+SELECT vin, ingested_at, prior.t AS old_time, prior.s AS old_sequence,
+       nullif(prior.la, {_sql.NEG_INF}) AS old_latitude, nullif(prior.lo, {_sql.NEG_INF}) AS old_longitude,
+       time, sequence, latitude, longitude, obd_codes
+FROM replay WHERE prior IS NULL OR k > prior"""
+
+ALERT_LOG_SQL = f"""WITH {_sql.crash_dispatch(_sql.FIRST_CRASH_ARRIVAL)}, {_sql.AREAS},
+{_sql.located(_sql.fixes())}, {_sql.TRANSITIONS}, {_sql.GEOFENCE_EVENTS}, {_sql.mileage_alerts('ping_log')},
+{NOTICE_CTES}
+SELECT 'crash' AS kind, vin, message FROM dispatch WHERE message IS NOT NULL
+UNION ALL SELECT 'maintenance', vin, message FROM maintenance
+UNION ALL SELECT 'geofence', vin, message FROM geo_events
+UNION ALL SELECT 'mileage', vin, message FROM mileage"""
