@@ -1,115 +1,88 @@
 """Spatial joins: nearest city and containing geofence.
 
-Both use a grid of square cells so that each ping is compared with a handful of
-candidates instead of the whole dimension:
-
-* nearest city: each city is registered in the 3 x 3 cells around its own; a
-  ping takes the nearest candidate of its cell and keeps it only when that
-  distance is below a proven lower bound for every city outside the 3 x 3
-  block.  Coarser levels follow, and the few unresolved pings (far from any
-  city, or with out-of-range coordinates) are compared with every city.
-* geofence: each rectangle is registered in every cell it overlaps, so the
-  cell's candidate list always holds every rectangle that can contain a point.
-
-Candidate indexes are small, size-checked tables joined by broadcast hash joins,
-so the ping side is never shuffled.
+* Nearest city is a 1-nearest-neighbour search against a small, fixed city
+  table.  It runs map-side in Arrow batches: each batch of pings is compared
+  with every city as one vectorised numpy distance matrix, so no ping is
+  shuffled and no pair of rows is materialised.  (The same search written with
+  Spark's higher-order array functions is evaluated row by row, outside code
+  generation, and measured about a hundred times slower.)
+* A geofence lookup registers each rectangle in every grid cell it overlaps,
+  so a ping is tested only against the rectangles of its own cell; the cell
+  index is a small, size-checked table joined by a broadcast hash join.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import EARTH_RADIUS_M, haversine_m
+from fleetlens.functions.geo import EARTH_RADIUS_M
 
-# Largest city dimension embedded in the plan as a literal for the exhaustive
-# fallback, and largest candidate index broadcast to every task.
+# Largest city dimension shipped to the tasks for the nearest-city search, and
+# largest candidate index broadcast to every task for the geofence lookup.
 MAX_CITIES = 50_000
 MAX_INDEX_ROWS = 2_000_000
-NEAREST_CITY_LEVELS = (1.0, 8.0)
 AREA_CELL_DEGREES = 1.0
-
-CITY_STRUCT = "struct<name:string,latitude:double,longitude:double>"
-
-
-def _best(cands: Column, lat: Column, lon: Column) -> Column:
-    """(distance, name) of the nearest candidate; ties go to the smallest name."""
-    return F.array_min(F.transform(
-        cands,
-        lambda c: F.struct(haversine_m(lat, lon, c["latitude"], c["longitude"]).alias("d"), c["name"].alias("name")),
-    ))
-
-
-def _outside_bound(lat: Column, lon: Column, g: float) -> Column:
-    """Lower bound on the distance from the point to any city outside its 3 x 3 cell block.
-
-    Null when no bound can be proven (near a pole or the antimeridian, or
-    out-of-range coordinates).
-    """
-    g_rad = math.radians(g)
-    phi = F.radians(lat)
-    cmin = F.least(F.cos(F.radians(lat - g)), F.cos(F.radians(lat + g)))
-    a_lb = F.cos(phi) * cmin * (math.sin(g_rad / 2) ** 2)
-    across_lon = F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.greatest(a_lb, F.lit(0.0))))
-    bound = F.least(F.lit(EARTH_RADIUS_M * g_rad), across_lon)
-    provable = (F.abs(lat) + g < 90.0) & (F.abs(lon) <= 180.0 - 2 * g)
-    return F.when(provable, bound * (1.0 - 1e-9))
-
-
-def _city_index(cities: DataFrame, g: float, k: int) -> DataFrame:
-    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    c = cities.select(
-        F.struct("name", "latitude", "longitude").alias("_c"),
-        F.floor(F.col("latitude") / g).alias("_ci"),
-        F.floor(F.col("longitude") / g).alias("_cj"),
-    ).select("*", F.explode(offsets).alias("_di")).select("*", F.explode(offsets).alias("_dj"))
-    return c.groupBy(
-        (F.col("_ci") + F.col("_di")).alias(f"_la{k}"),
-        (F.col("_cj") + F.col("_dj")).alias(f"_lo{k}"),
-    ).agg(F.collect_list("_c").alias(f"_cands{k}"))
+# Distance-matrix cells evaluated at once per task (bounds task memory).
+MATRIX_CELLS = 2_000_000
 
 
 def nearest_city(
     pings: DataFrame,
     cities: DataFrame,
-    levels: Sequence[float] = NEAREST_CITY_LEVELS,
     lat_col: str = "latitude",
     lon_col: str = "longitude",
 ) -> DataFrame:
     """Add ``city`` and ``distance_m``: the city at the least haversine distance.
 
-    Exact: a grid level's answer is used only when it is provably the global
-    minimum, otherwise every city is compared.  Null for null coordinates or an
-    empty city table.  ``cities`` has ``name, latitude, longitude``, one row per
-    name, and is a small fixed dimension whose size is checked here.
+    Ties go to the smallest name; null coordinates or an empty city table give
+    nulls.  ``cities`` has ``name, latitude, longitude``, one row per name; it
+    is a small fixed dimension, checked here to hold at most ``MAX_CITIES``.
     """
     rows = cities.select("name", "latitude", "longitude").limit(MAX_CITIES + 1).collect()
     if len(rows) > MAX_CITIES:
         raise ValueError(f"city dimension has more than {MAX_CITIES} rows; it must be a small dimension")
-    lat, lon = F.col(lat_col), F.col(lon_col)
-    every_city = (F.array(*[F.struct(F.lit(r["name"]).alias("name"), F.lit(r["latitude"]).alias("latitude"),
-                                     F.lit(r["longitude"]).alias("longitude")) for r in rows])
-                  if rows else F.array().cast(f"array<{CITY_STRUCT}>"))
-    all_valid = all(r["latitude"] is not None and abs(r["latitude"]) <= 90 and r["longitude"] is not None
-                    and abs(r["longitude"]) <= 180 for r in rows)
-
-    out = pings
-    choice = None
-    if rows and all_valid:
-        for k, g in enumerate(levels):
-            idx = _city_index(cities, g, k)
-            out = (out.withColumn(f"_la{k}", F.floor(lat / g)).withColumn(f"_lo{k}", F.floor(lon / g))
-                   .join(F.broadcast(idx), [f"_la{k}", f"_lo{k}"], "left"))
-            best = _best(F.col(f"_cands{k}"), lat, lon)
-            ok = F.coalesce(best["d"] < _outside_bound(lat, lon, g), F.lit(False))
-            choice = F.when(ok, best) if choice is None else choice.when(ok, best)
-    exhaustive = _best(every_city, lat, lon)
-    best = exhaustive if choice is None else choice.otherwise(exhaustive)
-    best = F.when(lat.isNotNull() & lon.isNotNull(), best)
-    return out.select(*pings.columns, best["name"].alias("city"), best["d"].alias("distance_m"))
+    rows = sorted(rows, key=lambda r: r["name"])
+    names = np.array([r["name"] for r in rows], dtype=object)
+    c_lat = np.array([r["latitude"] for r in rows], dtype="float64")
+    c_lon = np.array([r["longitude"] for r in rows], dtype="float64")
+    step = max(1, MATRIX_CELLS // max(1, len(rows)))
+    radius = EARTH_RADIUS_M
+
+    def nearest_of(lat: np.ndarray, lon: np.ndarray):
+        """Index of the nearest city and its haversine distance for each point.
+
+        Same formula as ``geo.haversine_m``.  Cities are sorted by name, so
+        ``argmin`` (first minimum) gives the smallest name on equal distances.
+        """
+        phi1 = np.radians(lat)[:, None]
+        phi2 = np.radians(c_lat)[None, :]
+        dphi = np.radians(c_lat[None, :] - lat[:, None])
+        dlmb = np.radians(c_lon[None, :] - lon[:, None])
+        a = np.sin(dphi / 2) ** 2 + np.cos(phi1) * np.cos(phi2) * np.sin(dlmb / 2) ** 2
+        a = np.minimum(a, 1.0)
+        d = 2 * radius * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+        idx = np.argmin(d, axis=1)
+        return idx, d[np.arange(len(idx)), idx]
+
+    @F.pandas_udf("city string, distance_m double")
+    def search(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        city = np.full(len(lat), None, dtype=object)
+        dist = np.full(len(lat), np.nan)
+        ok = (lat.notna() & lon.notna()).to_numpy()
+        if len(names) and ok.any():
+            pos = np.flatnonzero(ok)
+            la, lo = lat.to_numpy(dtype="float64")[pos], lon.to_numpy(dtype="float64")[pos]
+            for s in range(0, len(pos), step):
+                i, d = nearest_of(la[s:s + step], lo[s:s + step])
+                city[pos[s:s + step]] = names[i]
+                dist[pos[s:s + step]] = d
+        return pd.DataFrame({"city": city, "distance_m": pd.Series(dist).where(ok, None)})
+
+    found = search(F.col(lat_col), F.col(lon_col))
+    return pings.select(*pings.columns, found["city"].alias("city"), found["distance_m"].alias("distance_m"))
 
 
 def _area_index(areas: DataFrame, g: float) -> DataFrame:

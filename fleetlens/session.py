@@ -84,3 +84,27 @@ def local_dir(path: str) -> str:
 def makedirs_if_local(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_dir(path), exist_ok=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetlens`` importable in the session's Python workers (as ``--py-files`` does).
+
+    Needed by operators whose Python code runs in the workers by reference,
+    such as stateful streaming processors.  The archive is written once per
+    session under the shared checkpoint folder.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_dir(work_path(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "fleetlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="fleetlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

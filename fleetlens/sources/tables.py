@@ -6,11 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.schemas import TABLES
 
+# Tables that grow with the fleet and carry the heavy work.
+SCALING_TABLES = frozenset({"ping_log", "alpha_lines", "beta_pages"})
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
+
+    Large inputs arrive in many files and row groups and are left alone; a
+    small input stored as one row group would otherwise run every map-side
+    stage in a single task.  Filters and column pruning still reach the scan.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table, read as Parquet with its declared schema (no inference)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    return spread(df, spark) if name in SCALING_TABLES else df
