@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_m
 from fleetlens.functions.ordering import EVENT_BUCKET_SECONDS, PING_ORDER, previous_in_order, time_bucket
-from fleetlens.functions.timecols import epoch_seconds, event_ts, local_date
+from fleetlens.functions.timecols import event_ts, local_date
 
 WINDOW_SECONDS = 240
 SLIDE_SECONDS = 15
@@ -29,28 +29,11 @@ def leg_distances(fixes: DataFrame, bucket_seconds: float = EVENT_BUCKET_SECONDS
     )
 
 
-def sliding_windows(fixes: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Each fix once per sliding window holding it (start <= instant < end)."""
-    return fixes.withColumn("_w", F.window(event_ts("time"), f"{window_s} seconds", f"{slide_s} seconds"))
-
-
-def window_speed_from(windowed: DataFrame) -> DataFrame:
-    """Aggregate windowed fixes: first and last fix, their displacement, and speed.
-
-    ``first`` and ``last`` are the least and greatest fixes in event order,
-    found with partial aggregation, so each window is a fixed-size combine
-    state whatever its number of pings.
-    """
-    order = F.struct(*PING_ORDER)
-    agg = windowed.groupBy("vin", "_w").agg(
-        F.count(F.lit(1)).alias("pings"), F.min(order).alias("_f"), F.max(order).alias("_l"))
-    dist = haversine_m("_f.latitude", "_f.longitude", "_l.latitude", "_l.longitude")
-    seconds = F.col("_l.time") - F.col("_f.time")
+def _speed_columns(agg: DataFrame) -> DataFrame:
+    dist = haversine_m("_fla", "_flo", "_lla", "_llo")
+    seconds = F.col("_lt") - F.col("_ft")
     return agg.select(
-        "vin",
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
-        "pings",
+        "vin", "window_start", "window_end", "pings",
         dist.alias("distance_m"),
         seconds.alias("seconds"),
         F.when(seconds != 0, dist / seconds).alias("speed"),
@@ -58,8 +41,18 @@ def window_speed_from(windowed: DataFrame) -> DataFrame:
 
 
 def window_speed(fixes: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Speed per vehicle and sliding window: displacement of first to last fix over the time between."""
-    return window_speed_from(sliding_windows(fixes, window_s, slide_s))
+    """Speed per vehicle and sliding window: displacement of first to last fix over the time between.
+
+    Fixes are first combined per vehicle and instant (first and last fix at
+    that instant in event order, and their number), which makes the instant a
+    unique order key within a vehicle.  Each instant is then copied into the
+    windows holding it and combined with fixed-width ``min_by``/``max_by``
+    buffers, so the windowed aggregate is hash-based and combined map-side
+    before its shuffle, whatever the number of pings in a window.
+    """
+    per_instant = fixes.groupBy("vin", "time").agg(*_instant_aggs())
+    per_instant = per_instant.select("*", F.lit(-INF).alias("_wm"), F.lit(INF).alias("_wm_next"))
+    return _windowed(per_instant, window_s, slide_s)
 
 
 def window_speed_counted(
@@ -71,10 +64,62 @@ def window_speed_counted(
     once every window has closed: a late fix still updates windows that are
     open and is dropped from the rest.  ``watermark`` is the least watermark
     over the fix's copies, null when one arrived before any watermark.
+
+    Fixes of one vehicle and instant that differ in watermark are counted in a
+    window as a prefix in watermark order, so each (vehicle, instant,
+    watermark) row carries the running combination of that prefix and is
+    copied only into the windows where it is the last counted row.
     """
-    w = sliding_windows(fixes_with_watermark, window_s, slide_s)
-    counted = w.where(F.col("watermark").isNull() | (epoch_seconds("_w.end") > F.col("watermark")))
-    return window_speed_from(counted)
+    wm = F.coalesce(F.col("watermark"), F.lit(-INF))
+    per_wm = fixes_with_watermark.withColumn("_wm", wm).groupBy("vin", "time", "_wm").agg(*_instant_aggs())
+    w = Window.partitionBy("vin", "time").orderBy("_wm")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = per_wm.select(
+        "vin", "time", "_wm",
+        F.sum("_n").over(run).alias("_n"),
+        F.min("_first").over(run).alias("_first"),
+        F.max("_last").over(run).alias("_last"),
+        F.coalesce(F.lead("_wm").over(w), F.lit(INF)).alias("_wm_next"),
+    )
+    return _windowed(prefix, window_s, slide_s)
+
+
+INF = float("inf")
+
+
+def _instant_aggs():
+    return (F.count(F.lit(1)).alias("_n"),
+            F.min(F.struct("sequence", "latitude", "longitude")).alias("_first"),
+            F.max(F.struct("sequence", "latitude", "longitude")).alias("_last"))
+
+
+def _windowed(per_instant: DataFrame, window_s: int, slide_s: int) -> DataFrame:
+    """Copy each instant row into its windows and combine per (vehicle, window).
+
+    A row is used in a window when the window ends after ``_wm`` and no later
+    than ``_wm_next`` (epoch seconds); without watermarks these are -inf and
+    +inf, so every window holding the instant uses it.
+    """
+    slide_us, window_us = slide_s * 1_000_000, window_s * 1_000_000
+    rows = per_instant.select(
+        "vin", "time", "_n", "_wm", "_wm_next",
+        F.col("_first.latitude").alias("_a_la"), F.col("_first.longitude").alias("_a_lo"),
+        F.col("_last.latitude").alias("_z_la"), F.col("_last.longitude").alias("_z_lo"),
+        (F.floor(F.unix_micros(event_ts("time")) / slide_us) * slide_us).alias("_w0"),
+    )
+    copies = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(window_s // slide_s - 1))).alias("_k"))
+    ws = F.col("_w0") - F.col("_k") * slide_us
+    end_s = (ws + window_us) / 1e6
+    used = copies.withColumn("_ws", ws).where((end_s > F.col("_wm")) & (end_s <= F.col("_wm_next")))
+    agg = used.groupBy("vin", "_ws").agg(
+        F.sum("_n").alias("pings"),
+        F.min("time").alias("_ft"), F.min_by("_a_la", "time").alias("_fla"), F.min_by("_a_lo", "time").alias("_flo"),
+        F.max("time").alias("_lt"), F.max_by("_z_la", "time").alias("_lla"), F.max_by("_z_lo", "time").alias("_llo"),
+    )
+    return _speed_columns(agg.select(
+        "vin", F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + window_us).alias("window_end"),
+        "pings", "_ft", "_fla", "_flo", "_lt", "_lla", "_llo"))
 
 
 def daily_mileage(legs: DataFrame) -> DataFrame:

@@ -63,23 +63,51 @@ def logged_pings(alpha_pings: DataFrame, beta_pings: DataFrame) -> DataFrame:
     return a.unionByName(b).withColumn("ts", event_ts("time"))
 
 
+def parsed_feeds(alpha_lines: DataFrame, beta_pages: DataFrame) -> DataFrame:
+    """Every Alpha line, Beta page and Beta element with its parse and rejection reason.
+
+    Accepted rows carry ping columns and a null ``reason``; rejected ones carry
+    the reason.  ``record_id`` is the line id or page id and ``element`` the
+    position in a page (null for lines and whole pages).
+    """
+    ping_cols = ["vin", "latitude", "longitude", "time", "sequence", "obd_codes"]
+    a = alpha.parse_alpha_lines(alpha_lines).select(
+        F.lit(alpha.ALPHA).alias("source"), F.col("line_id").alias("record_id"),
+        F.lit(None).cast("int").alias("element"), "reason", "vin", "latitude", "longitude", "time",
+        F.lit(0).cast("bigint").alias("sequence"), F.lit(None).cast("array<string>").alias("obd_codes"))
+    pages = beta.parse_beta_pages(beta_pages)
+    bad_pages = beta.beta_page_rejects(pages).select(
+        "source", "record_id", "element", "reason", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("vin", "string"), ("latitude", "double"), ("longitude", "double"), ("time", "double"),
+            ("sequence", "bigint"), ("obd_codes", "array<string>"))])
+    elems = beta.beta_elements(pages).select(
+        F.lit(beta.BETA).alias("source"), F.col("page_id").alias("record_id"), "element", "reason", *ping_cols)
+    return a.unionByName(bad_pages).unionByName(elems)
+
+
 def gps_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Run the whole ingest once and write its three outputs under ``out_dir``.
+    """Run the whole ingest once and write its outputs under ``out_dir``.
 
+    * ``parsed``: every input record with its parse, written once so the feeds
+      are parsed a single time and later steps restart from it, not from the
+      raw feeds;
     * ``ping_log``: typed pings partitioned by event date (never by VIN, so a
       hot VIN does not make one huge partition);
     * ``rejects``: lines, pages and elements that could not be parsed;
     * ``vehicles``: the latest ping of every vehicle.
     """
-    alpha_parsed = alpha.parse_alpha_lines(read_table(spark, tables_dir, "alpha_lines"))
-    pages = beta.parse_beta_pages(read_table(spark, tables_dir, "beta_pages"))
-    elements = beta.beta_elements(pages)
-    log = logged_pings(alpha.alpha_pings(alpha_parsed), beta.beta_pings(elements))
-    paths = {k: f"{out_dir}/{k}" for k in ("ping_log", "rejects", "vehicles")}
+    paths = {k: f"{out_dir}/{k}" for k in ("parsed", "ping_log", "rejects", "vehicles")}
+    parsed_feeds(read_table(spark, tables_dir, "alpha_lines"), read_table(spark, tables_dir, "beta_pages")) \
+        .write.mode("overwrite").parquet(paths["parsed"])
+    parsed = spark.read.parquet(paths["parsed"])
+    ok = parsed.where(F.col("reason").isNull())
+    alpha_ok = ok.where(F.col("source") == alpha.ALPHA)
+    beta_ok = ok.where(F.col("source") == beta.BETA).withColumnRenamed("record_id", "page_id")
+    log = logged_pings(alpha_ok, beta_ok)
     (log.withColumn("event_date", local_date("ts", "UTC"))
      .write.mode("append").partitionBy("event_date").parquet(paths["ping_log"]))
-    (alpha.alpha_rejects(alpha_parsed).unionByName(beta.beta_page_rejects(pages))
-     .unionByName(beta.beta_element_rejects(elements)).write.mode("append").parquet(paths["rejects"]))
+    parsed.where(F.col("reason").isNotNull()).select("source", "record_id", "element", "reason") \
+        .write.mode("append").parquet(paths["rejects"])
     written = spark.read.parquet(paths["ping_log"])
     latest = latest_state(written.withColumn("ingested_at", F.col("ts")))
     latest.drop("ingested_at").write.mode("overwrite").parquet(paths["vehicles"])

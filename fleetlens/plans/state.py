@@ -106,7 +106,9 @@ def user_marks(matches: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def _fold(spark, tables_dir, speeds):
-    merged = vehicle_position_merge(spark, tables_dir)
+    # The merged state (one row per vehicle) feeds the console replay, the fold
+    # and the output; a reliable checkpoint computes it once and cuts lineage.
+    merged = vehicle_position_merge(spark, tables_dir).checkpoint()
     commands = read_table(spark, tables_dir, "operator_commands")
     matches = console_replay(merged.select(*STATE_VIEW), commands)
     crashes = M.crash_dispatch_rows(spark, tables_dir)
