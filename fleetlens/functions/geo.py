@@ -18,23 +18,17 @@ def haversine_m(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_M) -> Colum
 
     a = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2), capped at 1 so rounding never
     yields the square root of a negative number; d = 2R · atan2(√a, √(1 − a)).
-    Null if any coordinate is null.
+    Null if any coordinate is null (the cap is a CASE, not ``least``, which
+    would skip the null).
     """
     phi1, phi2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dphi = F.radians(_col(lat2) - _col(lat1))
     dlmb = F.radians(_col(lon2) - _col(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(a, F.lit(1.0))
+    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2.0 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
-def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius: float = EARTH_RADIUS_M) -> str:
-    """The same formula as SQL text, for use inside higher-order array lambdas."""
-    a = (f"least(pow(sin(radians(({lat2}) - ({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
-         f" * pow(sin(radians(({lon2}) - ({lon1})) / 2), 2), 1.0D)")
-    return f"({2.0 * radius}D * atan2(sqrt({a}), sqrt(1.0D - {a})))"
-
-
 def with_dms_degrees(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: decimal degrees of a "d m s" text field, or null when it is not three numbers.
 

@@ -27,8 +27,9 @@ def integer(x: str) -> str:
 
 
 def hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    a = (f"least(pow(sin(radians(({lat2}) - ({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
-         f" * pow(sin(radians(({lon2}) - ({lon1})) / 2), 2), 1.0)")
+    raw = (f"(pow(sin(radians(({lat2}) - ({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+           f" * pow(sin(radians(({lon2}) - ({lon1})) / 2), 2))")
+    a = f"(CASE WHEN {raw} > 1 THEN 1.0 ELSE {raw} END)"
     return f"(2 * 6371000.0 * atan2(sqrt({a}), sqrt(1 - {a})))"
 
 
