@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.ordering import ARRIVAL_BUCKET_SECONDS, arrival_bucket, prior_max
+from fleetlens.functions.ordering import arrival_bucket, prior_max
 from fleetlens.functions.timecols import event_ts
 
 FIX_COLUMNS = ("vin", "time", "sequence", "latitude", "longitude")
@@ -13,6 +13,10 @@ PING_FIELDS = ("vin", "latitude", "longitude", "time", "sequence", "obd_codes")
 
 # Allowed event-time disorder before a ping counts as late, in seconds.
 ALLOWED_LATENESS_S = 20.0
+# The arrival watermark is a running maximum over the whole log; it is taken
+# per slice of this many seconds of arrival time, so each task holds a few
+# seconds of the fleet's arrivals and the slice summary stays small.
+WATERMARK_SLICE_SECONDS = 5
 
 
 def with_event_time(pings: DataFrame, time_col: str = "time", ts_col: str = "ts") -> DataFrame:
@@ -57,7 +61,7 @@ def resent_ping_groups(ping_log: DataFrame) -> DataFrame:
 def arrival_watermarks(
     ping_log: DataFrame,
     lateness_s: float = ALLOWED_LATENESS_S,
-    bucket_seconds: float = ARRIVAL_BUCKET_SECONDS,
+    bucket_seconds: float = WATERMARK_SLICE_SECONDS,
 ) -> DataFrame:
     """Mark each ping with the event-time watermark in force when it arrived.
 

@@ -153,8 +153,13 @@ def speed_status_stream(windows: DataFrame, start_status: DataFrame | None = Non
 class EventOrderProcessor(StatefulProcessor):
     """Buffers a vehicle's pings and releases them in event order once the watermark passes.
 
-    Subclasses keep their own state and implement ``release`` over the
-    released, de-duplicated fixes sorted by (time, sequence, latitude, longitude).
+    Each vehicle keeps one event-time timer, at its earliest buffered ping.
+    When it fires, every buffered ping strictly behind the watermark is
+    released (later arrivals at or behind the watermark are dropped by Spark
+    as late, so released pings are final) and the timer moves to the earliest
+    ping still held.  Subclasses keep their own state and implement ``release``
+    over the released, de-duplicated fixes sorted by (time, sequence,
+    latitude, longitude).
     """
 
     EXTRA = ""
@@ -163,35 +168,51 @@ class EventOrderProcessor(StatefulProcessor):
         self.handle = handle
         schema = FIX_SCHEMA + (", " + self.EXTRA if self.EXTRA else "")
         self.buffer = handle.getListState("buffer", schema)
+        self.timer = handle.getValueState("timer", "at bigint")
         self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
         self.init_state(handle)
 
     def init_state(self, handle: StatefulProcessorHandle) -> None:
         pass
 
+    def _rows(self, pdf: pd.DataFrame) -> list[tuple]:
+        return [tuple(None if pd.isna(v) else v for v in r) for r in pdf[self.columns].itertuples(index=False)]
+
+    def _arm(self, at_ms: int) -> None:
+        if self.timer.exists():
+            current = self.timer.get()[0]
+            if current <= at_ms:
+                return
+            self.handle.deleteTimer(current)
+        self.handle.registerTimer(at_ms)
+        self.timer.update((at_ms,))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _drain(rows)
         if pdf.empty:
             return
-        self.buffer.appendList([tuple(None if pd.isna(v) else v for v in r)
-                                for r in pdf[self.columns].itertuples(index=False)])
-        for ms in sorted({int(np.ceil(t * 1000)) for t in pdf["time"]}):
-            self.handle.registerTimer(ms)
+        self.buffer.appendList(self._rows(pdf))
+        self._arm(int(np.floor(pdf["time"].min() * 1000)))
         return
         yield
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        limit_s = expiredTimerInfo.getExpiryTimeInMs() / 1000.0
+        self.timer.clear()
+        watermark_s = timerValues.getCurrentWatermarkInMs() / 1000.0
         held = pd.DataFrame(list(self.buffer.get()), columns=self.columns) if self.buffer.exists() else None
         if held is None or held.empty:
             return
-        due = held["time"] <= limit_s
-        if not due.any():
-            return
+        due = held["time"] < watermark_s
         rest = held[~due]
-        self.buffer.clear()
+        if due.any():
+            self.buffer.clear()
+            if len(rest):
+                self.buffer.put(self._rows(rest))
         if len(rest):
-            self.buffer.put([tuple(None if pd.isna(v) else v for v in r) for r in rest.itertuples(index=False)])
+            next_ms = max(int(np.floor(rest["time"].min() * 1000)), timerValues.getCurrentWatermarkInMs() + 1)
+            self._arm(next_ms)
+        if not due.any():
+            return
         ready = (held[due].drop_duplicates(subset=list(PING_ORDER))
                  .sort_values(list(PING_ORDER), kind="mergesort"))
         vin = key[0] if isinstance(key, tuple) else key
