@@ -83,14 +83,8 @@ def console_replay(state: DataFrame, commands: DataFrame) -> DataFrame:
     acting = (parsed.where(F.col("verb").isin(*console.ACTING_VERBS))
               .select("command_id", "issued_at", "verb", "predicate")
               .orderBy("issued_at", "command_id").collect())
-    errors: dict[str, str | None] = {}
-    valid = []
-    for r in acting:
-        p = r["predicate"]
-        if p not in errors:
-            errors[p] = console.predicate_error(state, p)
-        if errors[p] is None:
-            valid.append((r["command_id"], r["verb"], p))
+    errors = console.predicate_errors(state, [r["predicate"] for r in acting])
+    valid = [(r["command_id"], r["verb"], r["predicate"]) for r in acting if errors[r["predicate"]] is None]
     return console.replay_commands(state, valid)
 
 
