@@ -86,25 +86,32 @@ def makedirs_if_local(path: str) -> None:
         os.makedirs(local_dir(path), exist_ok=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[tuple[int, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``fleetlens`` importable in the session's Python workers (as ``--py-files`` does).
+def ship_directory(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable in the session's Python workers (as ``--py-files`` does).
 
-    Needed by operators whose Python code runs in the workers by reference,
-    such as stateful streaming processors.  The archive is written once per
-    session under the shared checkpoint folder.
+    Needed by code that runs in the workers by reference: Python data sources
+    and stateful streaming processors.  The package is zipped once per session
+    under the shared checkpoint folder.
     """
     import shutil
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    package_dir = os.path.abspath(package_dir)
+    key = (id(sc), package_dir)
+    if key in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
+    name = os.path.basename(package_dir)
     target = local_dir(work_path(spark, "pyfiles"))
     os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "fleetlens"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="fleetlens")
+    archive = shutil.make_archive(os.path.join(target, name), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=name)
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(key)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetlens`` itself importable in the session's Python workers."""
+    ship_directory(spark, os.path.dirname(os.path.abspath(__file__)))

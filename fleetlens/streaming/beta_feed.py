@@ -9,8 +9,9 @@ for the head of the feed with one-ping polls.  Offsets are saved in the query
 checkpoint, so a restart resumes at the saved cursor, and a failed fetch fails
 the task, which Spark retries at the same cursor.
 
-The fetch function is named by an import path (``module:function``) so that
-executors can load it; the default fetches JSON pages over HTTP.
+Where pings come from: ``url`` polls the feed's HTTP endpoint; ``store`` serves
+them by cursor from a Parquet dump of the feed (a backfill or a replay), and
+``fetcher`` names any other function by import path (``module:function``).
 """
 
 from __future__ import annotations
@@ -40,10 +41,28 @@ def http_fetch(since: int, limit: int, options: dict) -> list[dict]:
     return pings
 
 
+_STORES: dict = {}
+
+
+def store_fetch(since: int, limit: int, options: dict) -> list[dict]:
+    """One poll answered from a Parquet dump of the feed (``store``), optionally capped at ``head``."""
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    path = options["store"]
+    if path not in _STORES:
+        _STORES[path] = pq.read_table(path.removeprefix("file:")).sort_by("sequence")
+    table = _STORES[path]
+    mask = pc.greater(table["sequence"], since)
+    if options.get("head"):
+        mask = pc.and_(mask, pc.less_equal(table["sequence"], int(options["head"])))
+    return table.filter(mask).slice(0, limit).to_pylist()
+
+
 def load_fetcher(options: dict):
     spec = options.get("fetcher")
     if not spec:
-        return http_fetch
+        return store_fetch if options.get("store") else http_fetch
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)
 
@@ -141,7 +160,7 @@ def _num(v):
 class BetaFeedSource(DataSource):
     """``spark.readStream.format("beta_feed")``: the Beta feed by sequence cursor.
 
-    Options: ``url`` (HTTP endpoint) or ``fetcher`` (``module:function``),
+    Options: ``url`` (HTTP endpoint), ``store`` (Parquet dump) or ``fetcher`` (``module:function``),
     ``page_limit`` (200), ``max_pages_per_batch`` (1), ``min_poll_interval``
     (2 seconds between polls), ``start_cursor`` (-1, so sequence 0 is read).
     """
@@ -158,4 +177,15 @@ class BetaFeedSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the ``beta_feed`` format; the package is shipped to the workers that run the reader."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    from fleetlens.session import ship_package
+
+    ship_package(spark)
+    # The reader runs in Python processes that may not import this package;
+    # send this module's code with the pickled source instead of a reference.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(BetaFeedSource)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import event_ts
+from fleetlens.session import ship_package
 from fleetlens.sources import alpha
 from fleetlens.streaming import beta_feed
 from fleetlens.streaming.files import alpha_line_stream
@@ -85,6 +86,7 @@ def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_alpha_stream(spark: SparkSession, alpha_dir: str, out_dir: str, checkpoint_dir: str,
                        available_now: bool = False, max_files_per_trigger: int = 100):
     """Stream landed Alpha files into typed pings and rejects (every valid line, repeats kept)."""
+    ship_package(spark)
     lines = alpha_line_stream(spark, alpha_dir, max_files_per_trigger)
     parsed = _parse_keyed(lines.select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("_key"), "line"))
