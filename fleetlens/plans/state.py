@@ -60,12 +60,33 @@ def _state_view(spark, tables_dir):
     return vehicle_position_merge(spark, tables_dir).select(*STATE_VIEW)
 
 
+def record_status_events(events: DataFrame, path: str) -> None:
+    """Append status writes (``vin, time, seq, status``) to the status event table.
+
+    The vehicle table is rebuilt from the ping log and these events, so an
+    operator write is never an in-place update that another writer could lose.
+    """
+    events.select("vin", "time", F.col("seq").cast("bigint").alias("seq"), "status") \
+        .write.mode("append").parquet(path)
+
+
+def _mark_job(spark, tables_dir, predicate: str, new_status: str) -> DataFrame:
+    view = _state_view(spark, tables_dir).checkpoint()
+    events = status.matching(view, predicate).select(
+        "vin", epoch_seconds(F.current_timestamp()).alias("time"), F.lit(0).cast("bigint").alias("seq"),
+        F.lit(new_status).alias("status"))
+    record_status_events(events, work_path(spark, "status_events"))
+    return status.mark_where(view, predicate, new_status)
+
+
 def select_vehicles(spark, tables_dir, predicate: str = DEFAULT_PREDICATE):
-    return status.mark_where(_state_view(spark, tables_dir), predicate, status.SELECTED)
+    """Mark matching vehicles SELECTED; the writes are appended as status events."""
+    return _mark_job(spark, tables_dir, predicate, status.SELECTED)
 
 
 def deselect_vehicles(spark, tables_dir, predicate: str = DEFAULT_PREDICATE):
-    return status.mark_where(_state_view(spark, tables_dir), predicate, status.CLEARED)
+    """Reset the status of matching vehicles to ""; the writes are appended as status events."""
+    return _mark_job(spark, tables_dir, predicate, status.CLEARED)
 
 
 def adhoc_query(spark, tables_dir, predicate: str = DEFAULT_PREDICATE):
@@ -89,7 +110,11 @@ def console_replay(state: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def query_client_replay(spark, tables_dir):
-    return console_replay(_state_view(spark, tables_dir), read_table(spark, tables_dir, "operator_commands"))
+    """Console replay; select and deselect matches are appended as status events."""
+    commands = read_table(spark, tables_dir, "operator_commands")
+    matches = console_replay(_state_view(spark, tables_dir).checkpoint(), commands).checkpoint()
+    record_status_events(user_marks(matches, commands), work_path(spark, "status_events"))
+    return matches
 
 
 def user_marks(matches: DataFrame, commands: DataFrame) -> DataFrame:
