@@ -1,9 +1,12 @@
 """Spatial joins: nearest city and containing geofence.
 
 * Nearest city is a 1-nearest-neighbour search against a small, fixed city
-  table.  It runs map-side in Arrow batches: each batch of pings is compared
-  with every city as one vectorised numpy distance matrix, so no ping is
-  shuffled and no pair of rows is materialised.  (The same search written with
+  table.  It runs map-side in Arrow batches with vectorised numpy, so no ping
+  is shuffled and no pair of rows is materialised.  Each ping is compared
+  with the cities of its 3 x 3 grid-cell block and the answer is kept only
+  when it is closer than a proven lower bound for every city outside the
+  block; the remaining pings (far from any city, near a pole or the
+  antimeridian, out-of-range coordinates) are compared with every city.  (The same search written with
   Spark's higher-order array functions is evaluated row by row, outside code
   generation, and measured about a hundred times slower.)
 * A geofence lookup registers each rectangle in every grid cell it overlaps,
@@ -25,6 +28,8 @@ from fleetlens.functions.geo import EARTH_RADIUS_M
 MAX_CITIES = 50_000
 MAX_INDEX_ROWS = 2_000_000
 AREA_CELL_DEGREES = 1.0
+# Grid cell edge for the nearest-city candidate search, in degrees.
+NEAREST_CELL_DEGREES = 2.0
 # Distance-matrix cells evaluated at once per task (bounds task memory).
 MATRIX_CELLS = 2_000_000
 
@@ -34,6 +39,7 @@ def nearest_city(
     cities: DataFrame,
     lat_col: str = "latitude",
     lon_col: str = "longitude",
+    cell_degrees: float = NEAREST_CELL_DEGREES,
 ) -> DataFrame:
     """Add ``city`` and ``distance_m``: the city at the least haversine distance.
 
@@ -48,24 +54,75 @@ def nearest_city(
     names = np.array([r["name"] for r in rows], dtype=object)
     c_lat = np.array([r["latitude"] for r in rows], dtype="float64")
     c_lon = np.array([r["longitude"] for r in rows], dtype="float64")
-    step = max(1, MATRIX_CELLS // max(1, len(rows)))
-    radius = EARTH_RADIUS_M
-
-    def nearest_of(lat: np.ndarray, lon: np.ndarray):
-        """Index of the nearest city and its haversine distance for each point.
-
-        Same formula as ``geo.haversine_m``.  Cities are sorted by name, so
-        ``argmin`` (first minimum) gives the smallest name on equal distances.
+    radius, g = EARTH_RADIUS_M, float(cell_degrees)
+    # Cities registered in the 3 x 3 cells around their own, for the grid search;
+    # usable only when every city has in-range coordinates.
+    blocks: dict[tuple[int, int], np.ndarray] = {}
+    if len(rows) and np.all(np.abs(c_lat) <= 90) and np.all(np.abs(c_lon) <= 180):
+        cells: dict[tuple[int, int], list[int]] = {}
+        for i, (la, lo) in enumerate(zip(np.floor(c_lat / g).astype(int), np.floor(c_lon / g).astype(int),
+                                         strict=True)):
+            for di in (-1, 0, 1):
+                for dj in (-1, 0, 1):
+                    cells.setdefault((la + di, lo + dj), []).append(i)
+        blocks = {k: np.array(sorted(v)) for k, v in cells.items()}
+
+    def nearest_of(lat: np.ndarray, lon: np.ndarray, idx: np.ndarray):
+        """Position in ``idx`` of the nearest city and its haversine distance for each point.
+
+        Same formula as ``geo.haversine_m``.  ``idx`` is ascending, so ``argmin``
+        (first minimum) gives the smallest name on equal distances.
         """
+        la2, lo2 = c_lat[idx], c_lon[idx]
         phi1 = np.radians(lat)[:, None]
-        phi2 = np.radians(c_lat)[None, :]
-        dphi = np.radians(c_lat[None, :] - lat[:, None])
-        dlmb = np.radians(c_lon[None, :] - lon[:, None])
+        phi2 = np.radians(la2)[None, :]
+        dphi = np.radians(la2[None, :] - lat[:, None])
+        dlmb = np.radians(lo2[None, :] - lon[:, None])
         a = np.sin(dphi / 2) ** 2 + np.cos(phi1) * np.cos(phi2) * np.sin(dlmb / 2) ** 2
         a = np.minimum(a, 1.0)
         d = 2 * radius * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
-        idx = np.argmin(d, axis=1)
-        return idx, d[np.arange(len(idx)), idx]
+        k = np.argmin(d, axis=1)
+        return idx[k], d[np.arange(len(k)), k]
+
+    def outside_bound(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+        """Least distance from each point to any city outside its 3 x 3 cell block (0 if unknown).
+
+        A city outside the block is at least one cell away in latitude (great
+        circle >= R * dlat) or in longitude, where a >= cos(phi1) cos(phi2) sin^2(g/2)
+        with cos(phi2) bounded below over the band within one cell of phi1.
+        """
+        g_rad = np.radians(g)
+        cmin = np.minimum(np.cos(np.radians(lat - g)), np.cos(np.radians(lat + g)))
+        a_lb = np.clip(np.cos(np.radians(lat)) * cmin * np.sin(g_rad / 2) ** 2, 0.0, 1.0)
+        bound = np.minimum(radius * g_rad, 2 * radius * np.arcsin(np.sqrt(a_lb)))
+        provable = (np.abs(lat) + g < 90.0) & (np.abs(lon) <= 180.0 - 2 * g)
+        return np.where(provable, bound * (1.0 - 1e-9), 0.0)
+
+    all_idx = np.arange(len(rows))
+    step = max(1, MATRIX_CELLS // max(1, len(rows)))
+
+    def search_points(la: np.ndarray, lo: np.ndarray):
+        best = np.full(len(la), -1)
+        dist = np.full(len(la), np.nan)
+        todo = np.ones(len(la), dtype=bool)
+        if blocks:
+            cell_la, cell_lo = np.floor(la / g).astype(np.int64), np.floor(lo / g).astype(np.int64)
+            keys = np.stack([cell_la, cell_lo], axis=1)
+            uniq, inverse = np.unique(keys, axis=0, return_inverse=True)
+            bound = outside_bound(la, lo)
+            for u, (ci, cj) in enumerate(uniq):
+                cand = blocks.get((int(ci), int(cj)))
+                if cand is None:
+                    continue
+                pos = np.flatnonzero(inverse.ravel() == u)
+                i, d = nearest_of(la[pos], lo[pos], cand)
+                ok = d < bound[pos]
+                best[pos[ok]], dist[pos[ok]], todo[pos[ok]] = i[ok], d[ok], False
+        rest = np.flatnonzero(todo)
+        for s in range(0, len(rest), step):
+            part = rest[s:s + step]
+            best[part], dist[part] = nearest_of(la[part], lo[part], all_idx)
+        return best, dist
 
     @F.pandas_udf("city string, distance_m double")
     def search(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
@@ -74,11 +131,8 @@ def nearest_city(
         ok = (lat.notna() & lon.notna()).to_numpy()
         if len(names) and ok.any():
             pos = np.flatnonzero(ok)
-            la, lo = lat.to_numpy(dtype="float64")[pos], lon.to_numpy(dtype="float64")[pos]
-            for s in range(0, len(pos), step):
-                i, d = nearest_of(la[s:s + step], lo[s:s + step])
-                city[pos[s:s + step]] = names[i]
-                dist[pos[s:s + step]] = d
+            i, d = search_points(lat.to_numpy(dtype="float64")[pos], lon.to_numpy(dtype="float64")[pos])
+            city[pos], dist[pos] = names[i], d
         return pd.DataFrame({"city": city, "distance_m": pd.Series(dist).where(ok, None)})
 
     found = search(F.col(lat_col), F.col(lon_col))

@@ -93,7 +93,7 @@ def adhoc_query(spark, tables_dir, predicate: str = DEFAULT_PREDICATE):
     return status.matching(_state_view(spark, tables_dir), predicate)
 
 
-def console_replay(state: DataFrame, commands: DataFrame) -> DataFrame:
+def console_replay(state: DataFrame, commands: DataFrame, per_pass: int = console.COMMANDS_PER_PASS) -> DataFrame:
     """Replay console command lines against the state: matches per command, in order.
 
     Commands whose predicate is empty or does not analyse are rejected and
@@ -106,7 +106,7 @@ def console_replay(state: DataFrame, commands: DataFrame) -> DataFrame:
               .orderBy("issued_at", "command_id").collect())
     errors = console.predicate_errors(state, [r["predicate"] for r in acting])
     valid = [(r["command_id"], r["verb"], r["predicate"]) for r in acting if errors[r["predicate"]] is None]
-    return console.replay_commands(state, valid)
+    return console.replay_commands(state, valid, per_pass)
 
 
 def query_client_replay(spark, tables_dir):

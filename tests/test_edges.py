@@ -232,6 +232,8 @@ def test_replay_uses_status_set_by_earlier_commands(spark):
                                                                           "status string")
     cmds = [(1, "select", "latitude < 2"), (2, "query", "status = 'SELECTED'"), (3, "deselect", "status = 'SELECTED'"),
             (4, "query", "status = ''"), (5, "select", "status = 'CRASHED'")]
-    got = sorted(tuple(r) for r in console.replay_commands(state, cmds).collect())
-    assert got == [(1, "select", "a", "SELECTED"), (2, "query", "a", "SELECTED"), (3, "deselect", "a", ""),
-                   (4, "query", "a", ""), (5, "select", "b", "SELECTED")]
+    want = [(1, "select", "a", "SELECTED"), (2, "query", "a", "SELECTED"), (3, "deselect", "a", ""),
+            (4, "query", "a", ""), (5, "select", "b", "SELECTED")]
+    for per_pass in (200, 2, 1):
+        got = sorted(tuple(r) for r in console.replay_commands(state, cmds, per_pass=per_pass).collect())
+        assert got == want

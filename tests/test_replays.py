@@ -39,6 +39,12 @@ def test_query_client_replay_matches_step_by_step(spark, tables_medium):
     assert got == _replay_by_hand(spark, tables_medium)
 
 
+def test_replay_in_short_passes_matches_step_by_step(spark, tables_medium):
+    commands = read_table(spark, tables_medium, "operator_commands")
+    got = state.console_replay(state._state_view(spark, tables_medium), commands, per_pass=3).collect()
+    assert sorted((tuple(r) for r in got), key=str) == _replay_by_hand(spark, tables_medium)
+
+
 def test_query_client_replay_on_odd_tables(spark, tables_odd):
     got = sorted((tuple(r) for r in state.query_client_replay(spark, tables_odd).collect()), key=str)
     assert got == _replay_by_hand(spark, tables_odd)
