@@ -49,9 +49,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return ``spark.checkpoint.dir``, creating a private one only when unset."""
+    """Return ``spark.checkpoint.dir``; in local mode only, create a private one when unset.
+
+    On a cluster the folder must be shared by all executors, so it is never
+    invented here: an unset value is an error.
+    """
     current = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder on storage shared by the cluster")
         current = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
         spark.conf.set(CHECKPOINT_DIR_KEY, current)
     try:
@@ -72,18 +78,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/fleetlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_dir(path: str) -> str:
     """Plain file-system form of a ``file:`` URI (used only by embedded helpers)."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def makedirs_if_local(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_dir(path), exist_ok=True)
 
 
 _SHIPPED: set[tuple[int, str]] = set()
@@ -104,8 +103,8 @@ def ship_directory(spark: SparkSession, package_dir: str) -> None:
     if key in _SHIPPED:
         return
     name = os.path.basename(package_dir)
-    target = local_dir(work_path(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
+    # The archive is built on the driver and distributed by Spark, as --py-files does.
+    target = tempfile.mkdtemp(prefix="fleetlens-pyfiles-")
     archive = shutil.make_archive(os.path.join(target, name), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=name)
     sc.addPyFile(archive)

@@ -153,3 +153,37 @@ def test_mileage_stream(spark, landed, dirs):
     cols = ["vin", "day", "time", "metres", "message"]
     assert _rows(got, cols) == _rows(want, cols)
     assert got.count() == 1
+
+
+def test_latest_state_stream_in_update_mode(spark, landed, dirs):
+    landing, ckpt, out = dirs
+
+    def updates(s, d):
+        return SM.latest_state_stream(ping_log_stream(s, d, 1))
+
+    for step in (landed[1][:2], landed[1][2:]):
+        for src in step:
+            for name in os.listdir(src):
+                if name.endswith(".parquet"):
+                    os.link(src / name, landing / f"{src.name}-{name}")
+        q = (updates(spark, str(landing)).writeStream.outputMode("update")
+             .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+    from fleetlens.operators.state import latest_state
+
+    got = latest_state(spark.read.parquet(out)).where(F.col("vin") != FLUSH_VIN)
+    want = latest_state(batch_log(spark, landed))
+    cols = ["vin", "latitude", "longitude", "time", "sequence"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_change_feed_from_a_start_instant(spark, landed, dirs):
+    landing, ckpt, out = dirs
+    start = dt.datetime(2026, 3, 9, 1, 0, 1, tzinfo=dt.timezone.utc)
+    got = run_stream(spark, lambda s, d: SM.change_feed(ping_log_stream(s, d, 1), start), landing, landed[1],
+                     ckpt, out)
+    everything = spark.read.schema(PING_LOG).parquet(*[str(p) for p in landed[1]])
+    want = everything.where(F.col("ingested_at") >= F.lit(start))
+    cols = ["vin", "time", "sequence", "ingested_at"]
+    assert _rows(got, cols) == _rows(want, cols) and got.count() > 0
