@@ -340,3 +340,58 @@ def latest_state_stream(log: DataFrame) -> DataFrame:
 def change_feed(log: DataFrame, start=None) -> DataFrame:
     """The logged changes from ``start`` (an instant; None for all) on."""
     return log if start is None else log.where(F.col("ingested_at") >= F.lit(start).cast("timestamp"))
+
+
+# --- change pairs and audit ------------------------------------------------------------------
+
+CHANGE_PAIR_SCHEMA = ("vin string, ingested_at timestamp, old_time double, old_sequence bigint, "
+                      "old_latitude double, old_longitude double, time double, sequence bigint, latitude double, "
+                      "longitude double, obd_codes array<string>")
+
+
+class StoredValue(StatefulProcessor):
+    """Keeps each vehicle's stored ping (greatest in event order) and emits (old, new) on each change."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stored = handle.getValueState("stored", FIX_SCHEMA)
+
+    @staticmethod
+    def _key(t, s, la, lo):
+        return (t, s, -np.inf if la is None or pd.isna(la) else la, -np.inf if lo is None or pd.isna(lo) else lo)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _drain(rows)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(["ingested_at", *PING_ORDER], na_position="first", kind="mergesort")
+        old = self.stored.get() if self.stored.exists() else None
+        out = []
+        for r in pdf.itertuples(index=False):
+            new = (r.time, int(r.sequence), None if pd.isna(r.latitude) else r.latitude,
+                   None if pd.isna(r.longitude) else r.longitude)
+            if old is None or self._key(*new) > self._key(*old):
+                prev = old if old is not None else (None, None, None, None)
+                out.append((r.vin, r.ingested_at, *prev, *new, r.obd_codes))
+                old = new
+        if out:
+            self.stored.update(old)
+            yield pd.DataFrame(out, columns=[c.strip().split(" ")[0] for c in CHANGE_PAIR_SCHEMA.split(",")])
+
+    def close(self) -> None:
+        pass
+
+
+def change_pairs_stream(log: DataFrame) -> DataFrame:
+    """Each change of a vehicle's stored ping, with the previous stored value (null on first sight)."""
+    return log.select("vin", "ingested_at", *PING_ORDER, "obd_codes").groupBy("vin").transformWithStateInPandas(
+        statefulProcessor=StoredValue(), outputStructType=CHANGE_PAIR_SCHEMA, outputMode="Append", timeMode="None")
+
+
+def audit_stream(pairs: DataFrame) -> DataFrame:
+    """``PUT <vin> : <json>`` lines for every change; each batch's count is observed as ``puts``.
+
+    Read the count from ``query.lastProgress["observedMetrics"]["audit"]``.
+    """
+    from fleetlens.operators.state import audit_lines
+
+    return audit_lines(pairs).observe("audit", F.count(F.lit(1)).alias("puts"))

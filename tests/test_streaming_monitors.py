@@ -187,3 +187,15 @@ def test_change_feed_from_a_start_instant(spark, landed, dirs):
     want = everything.where(F.col("ingested_at") >= F.lit(start))
     cols = ["vin", "time", "sequence", "ingested_at"]
     assert _rows(got, cols) == _rows(want, cols) and got.count() > 0
+
+
+def test_change_pairs_and_audit_stream(spark, landed, dirs):
+    landing, ckpt, out = dirs
+    got = run_stream(spark, lambda s, d: SM.audit_stream(SM.change_pairs_stream(ping_log_stream(s, d, 1))),
+                     landing, landed[1], ckpt, out).where(F.col("vin") != FLUSH_VIN)
+    from fleetlens.operators.state import audit_lines, state_change_pairs
+
+    want = audit_lines(state_change_pairs(batch_log(spark, landed)))
+    cols = ["vin", "ingested_at", "time"]
+    assert _rows(got, cols) == _rows(want, cols)
+    assert all(r["line"].startswith(f"PUT {r['vin']} : ") for r in got.collect())
