@@ -70,3 +70,20 @@ def test_query_matches_reference_sql(spark, tables_medium, tables_odd, name, whi
         pytest.skip(f"no tables at {tables}")
     query, sql = CASES[name]
     assert_same_rows(query(spark, tables), tables, sql)
+
+
+# Crash pings occur only in the large tables, so the crash-dependent queries are
+# also compared there.
+CRASH_CASES = ["crash_code_filter", "first_crash_per_vehicle", "first_crash_stream", "crash_dispatch",
+               "crash_status_update"]
+
+
+@pytest.mark.parametrize("name", CRASH_CASES)
+def test_crash_queries_on_large_tables(spark, name):
+    from tests.conftest import data_root
+
+    tables = os.path.join(data_root(), "sf0.1")
+    query, sql = CASES[name]
+    result = query(spark, tables)
+    assert result.count() > 0
+    assert_same_rows(result, tables, sql)

@@ -118,3 +118,16 @@ def test_state_audit_log_lines(spark, tables_odd):
         assert r["line"].startswith(prefix)
         doc = json.loads(r["line"][len(prefix):])
         assert doc["vin"] == r["vin"] and doc["time"] == r["time"]
+
+
+def test_vehicle_status_fold_with_crashes_matches_step_by_step(spark):
+    """The large tables are the ones holding crash pings, so crash and speed writes meet there."""
+    import os
+
+    from tests.conftest import data_root
+
+    tables = os.path.join(data_root(), "sf0.1")
+    got = sorted((tuple(r) for r in state.vehicle_status_fold(spark, tables).collect()), key=str)
+    want = _fold_by_hand(spark, tables)
+    assert got == want
+    assert any(r[1] == "CRASHED" for r in got)
