@@ -27,6 +27,9 @@ FEED_SCHEMA = ("sequence bigint, vin string, latitude double, longitude double,
                "obd_codes array<string>")
 PAGE_LIMIT = 200
 MIN_POLL_INTERVAL_S = 2.0
+# Pages admitted per micro-batch: with the ingest's 10 s trigger, five pages
+# keep the feed's rate of one 200-ping poll per 2 s on average.
+PAGES_PER_BATCH = 5
 
 
 def http_fetch(since: int, limit: int, options: dict) -> list[dict]:
@@ -76,7 +79,7 @@ class BetaFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.page_limit = int(self.options.get("page_limit", PAGE_LIMIT))
-        self.max_pages = int(self.options.get("max_pages_per_batch", "1"))
+        self.max_pages = int(self.options.get("max_pages_per_batch", str(PAGES_PER_BATCH)))
         self.min_interval = float(self.options.get("min_poll_interval", MIN_POLL_INTERVAL_S))
         self.start_cursor = int(self.options.get("start_cursor", "-1"))
         self._last_poll = 0.0
@@ -161,7 +164,7 @@ class BetaFeedSource(DataSource):
     """``spark.readStream.format("beta_feed")``: the Beta feed by sequence cursor.
 
     Options: ``url`` (HTTP endpoint), ``store`` (Parquet dump) or ``fetcher`` (``module:function``),
-    ``page_limit`` (200), ``max_pages_per_batch`` (1), ``min_poll_interval``
+    ``page_limit`` (200), ``max_pages_per_batch`` (5), ``min_poll_interval``
     (2 seconds between polls), ``start_cursor`` (-1, so sequence 0 is read).
     """
 

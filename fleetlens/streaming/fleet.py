@@ -17,8 +17,8 @@ outputs with the saved state and operator commands into one row per vehicle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import epoch_seconds
 from fleetlens.operators.alerts import alert_rows
@@ -72,7 +72,7 @@ def start_monitors(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_r
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except Exception:  # a monitor that has produced nothing yet has no files
+    except AnalysisException:  # a monitor that has produced nothing yet has no files
         return spark.createDataFrame([], schema)
 
 
