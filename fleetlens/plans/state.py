@@ -130,7 +130,7 @@ def _fold(spark, tables_dir, speeds):
     merged = vehicle_position_merge(spark, tables_dir).checkpoint()
     commands = read_table(spark, tables_dir, "operator_commands")
     matches = console_replay(merged.select(*STATE_VIEW), commands)
-    crashes = M.crash_dispatch_rows(spark, tables_dir)
+    crashes = M.crash_dispatch_rows(spark, tables_dir).checkpoint()
     return merged, status.status_fold(
         merged.select("vin", "status", "note"),
         crashes.select("vin", "time", "note"),
