@@ -220,7 +220,8 @@ STATE_CHANGE_PAIRS_SQL = f"""WITH keyed AS (
              'lo': coalesce(longitude, {_sql.NEG_INF})}} AS k FROM ping_log),
 replay AS (
   SELECT *, max(k) OVER (PARTITION BY vin ORDER BY ingested_at, time, sequence, latitude NULLS FIRST,
-                         longitude NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+                         longitude NULLS FIRST, obd_codes NULLS FIRST
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
   FROM keyed)
 SELECT vin, ingested_at, prior.t AS old_time, prior.s AS old_sequence,
        nullif(prior.la, {_sql.NEG_INF}) AS old_latitude, nullif(prior.lo, {_sql.NEG_INF}) AS old_longitude,
