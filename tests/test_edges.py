@@ -237,3 +237,17 @@ def test_replay_uses_status_set_by_earlier_commands(spark):
     for per_pass in (200, 2, 1):
         got = sorted(tuple(r) for r in console.replay_commands(state, cmds, per_pass=per_pass).collect())
         assert got == want
+
+
+def test_registry_csv_lines(spark):
+    from fleetlens.sources.registry import key_range_predicates, parse_registry_lines
+
+    lines = spark.createDataFrame([
+        ("1B4HR48NX2F154342,2002,DODGE,DURANGO",), ("",), ("vin,year,make",), (" V2 , 20x1 ,\tFord ,  ",),
+        ("V3,2001,JEEP,A,B",), ("V4,,Jeep, Wrangler\r",), ("1B4HR48NX2F154342,2003,DODGE,DAKOTA",),
+    ], "value string")
+    got = {r["vin"]: (r["year"], r["make"], r["model"]) for r in parse_registry_lines(lines).collect()}
+    assert got == {"1B4HR48NX2F154342": (2003, "DODGE", "DAKOTA"), "V2": (None, "Ford", None),
+                   "V4": (None, "Jeep", "Wrangler")}
+    preds = key_range_predicates("vin", ["M", "A"])
+    assert preds == ["vin < 'A'", "vin >= 'A' AND vin < 'M'", "vin >= 'M'", "vin IS NULL"]
