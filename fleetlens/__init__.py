@@ -23,4 +23,12 @@ Subpackages:
 * ``streaming``  - Structured Streaming forms of ingest and the monitors.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that Spark sends to its Python workers carry their code along, so the
+# workers need not have this package installed, wherever the job is started from.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
