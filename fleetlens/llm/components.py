@@ -1,27 +1,30 @@
 """Connected components of a link table, by alternating large-star and small-star steps.
 
-Every step is one shuffle of the links; no link or component leaves the cluster,
-and the number of steps grows with the logarithm of the longest chain.
+No link or component leaves the cluster, and the number of steps grows with the
+logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import stored
 
 
+def _with_least(links: DataFrame, node: str, other: str) -> DataFrame:
+    """Each link with the smallest neighbour of its node; a hub's links need not meet in one task."""
+    return links.join(links.groupBy(node).agg(F.min(other).alias("least")), node)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("low", "high").toDF("high", "low")).toDF("node", "other")
-    least = F.least("node", F.min("other").over(Window.partitionBy("node")))
-    return (both.withColumn("least", least).where("other > node")
-            .select(F.col("other").alias("high"), F.col("least").alias("low")))
+    return (_with_least(both, "node", "other").where("other > node")
+            .select(F.col("other").alias("high"), F.least("node", "least").alias("low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    least = F.min("low").over(Window.partitionBy("high"))
-    starred = links.withColumn("least", least)
+    starred = _with_least(links, "high", "low")
     rest = starred.where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return starred.select("high", F.col("least").alias("low")).union(rest).distinct()
 
