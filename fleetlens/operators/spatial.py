@@ -10,8 +10,8 @@
   Spark's higher-order array functions is evaluated row by row, outside code
   generation, and measured about a hundred times slower.)
 * A geofence lookup registers each rectangle in every grid cell it overlaps,
-  so a ping is tested only against the rectangles of its own cell; the cell
-  index is a small, size-checked table joined by a broadcast hash join.
+  so a ping is tested only against the rectangles of its own cell; 
+  adaptive execution broadcasts the cell index when its measured size allows.
 """
 
 from __future__ import annotations
@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import EARTH_RADIUS_M
 
-# Largest city dimension shipped to the tasks for the nearest-city search, and
-# largest candidate index broadcast to every task for the geofence lookup.
+# Largest city dimension shipped to the tasks for the nearest-city search.
 MAX_CITIES = 50_000
-MAX_INDEX_ROWS = 2_000_000
 AREA_CELL_DEGREES = 1.0
 # Grid cell edge for the nearest-city candidate search, in degrees.
 NEAREST_CELL_DEGREES = 2.0
@@ -163,8 +161,6 @@ def area_lookup(
     """
     g = float(cell_degrees)
     idx = _area_index(areas, g)
-    n = idx.count()
-    idx = F.broadcast(idx) if n <= MAX_INDEX_ROWS else idx
     lat, lon = F.col(lat_col), F.col(lon_col)
     joined = (pings.withColumn("_ga", F.floor(lat / g)).withColumn("_go", F.floor(lon / g))
               .join(idx, ["_ga", "_go"], "left"))

@@ -68,6 +68,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store, which stateful streaming processors need, for queries started from now on."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, SESSION_DEFAULTS[key])
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one job run.
 

@@ -27,7 +27,12 @@ def _get(field: str, sql_type: str):
 
 def parse_beta_pages(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id``, the parsed body ``_v`` and a page ``reason``."""
-    v = F.try_parse_json(F.col("body"))
+    # Of fields that an object repeats the last counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Within brackets, text after the array or a second array makes the body invalid or longer than one.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
     kind = F.schema_of_variant(v)
     reason = (
         F.when(F.col("http_status") != 200, F.format_string("http status %d", F.col("http_status")))

@@ -58,8 +58,12 @@ def key_range_predicates(key: str, boundaries: Sequence[str]) -> list[str]:
 
 
 def default_vin_boundaries(num_partitions: int) -> list[str]:
-    step = max(1, len(VIN_ALPHABET) // max(1, num_partitions))
-    return [VIN_ALPHABET[i] for i in range(step, len(VIN_ALPHABET), step)]
+    """Prefixes, as long as needed, that cut the key space into ``num_partitions`` equal ranges."""
+    base, length = len(VIN_ALPHABET), 1
+    while base**length < num_partitions:
+        length += 1
+    cuts = (base**length * k // num_partitions for k in range(1, num_partitions))
+    return ["".join(VIN_ALPHABET[cut // base**place % base] for place in reversed(range(length))) for cut in cuts]
 
 
 def read_registry_jdbc(

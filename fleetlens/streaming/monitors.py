@@ -31,6 +31,7 @@ from fleetlens.operators.pings import crash_pings
 from fleetlens.operators.spatial import area_lookup
 from fleetlens.operators.status import SPEED_LIMIT_MS
 from fleetlens.operators.vehicles import premium_pings
+from fleetlens.session import keep_state_on_disk
 
 LATENESS = "20 seconds"
 FIX_SCHEMA = "time double, sequence bigint, latitude double, longitude double"
@@ -67,6 +68,7 @@ class FirstCrashFilter(StatefulProcessor):
 def first_crash_stream(log: DataFrame, code: str = "B0001") -> DataFrame:
     crashes = (crash_pings(log, code).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
                .select(*FirstCrashFilter.COLUMNS))
+    keep_state_on_disk(crashes.sparkSession)
     return crashes.groupBy("vin").transformWithStateInPandas(
         statefulProcessor=FirstCrashFilter(),
         outputStructType="vin string, time double, sequence bigint, latitude double, longitude double, "
@@ -142,6 +144,7 @@ def speed_status_stream(windows: DataFrame, start_status: DataFrame | None = Non
                         limit_ms: float = SPEED_LIMIT_MS) -> DataFrame:
     """Status changes from a stream of closed speed windows, starting from ``start_status``."""
     initial = start_status.groupBy("vin") if start_status is not None else None
+    keep_state_on_disk(windows.sparkSession)
     return windows.select("vin", "window_end", "speed").groupBy("vin").transformWithStateInPandas(
         statefulProcessor=SpeedStatus(limit_ms),
         outputStructType="vin string, window_end timestamp, speed double, old_status string, new_status string",
@@ -262,6 +265,7 @@ def geofence_stream(log: DataFrame, areas: DataFrame, lateness: str = LATENESS)
     fixes = (log.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
              .select("vin", *PING_ORDER).withColumn("ts", event_ts("time")).withWatermark("ts", lateness))
     located = area_lookup(fixes, areas)
+    keep_state_on_disk(located.sparkSession)
     return located.select("vin", *PING_ORDER, "area", "ts").groupBy("vin").transformWithStateInPandas(
         statefulProcessor=GeofenceTracker(), outputStructType=GEOFENCE_EVENT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
@@ -321,6 +325,7 @@ def mileage_stream(log: DataFrame, registry: DataFrame, limit_m: float = 20_000.
     fixes = (premium_pings(log, registry)
              .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
              .select("vin", *PING_ORDER).withColumn("ts", event_ts("time")).withWatermark("ts", lateness))
+    keep_state_on_disk(fixes.sparkSession)
     return fixes.groupBy("vin").transformWithStateInPandas(
         statefulProcessor=MileageTracker(limit_m),
         outputStructType="vin string, day date, time double, metres double, message string",
@@ -383,6 +388,7 @@ class StoredValue(StatefulProcessor):
 
 def change_pairs_stream(log: DataFrame) -> DataFrame:
     """Each change of a vehicle's stored ping, with the previous stored value (null on first sight)."""
+    keep_state_on_disk(log.sparkSession)
     return log.select("vin", "ingested_at", *PING_ORDER, "obd_codes").groupBy("vin").transformWithStateInPandas(
         statefulProcessor=StoredValue(), outputStructType=CHANGE_PAIR_SCHEMA, outputMode="Append", timeMode="None")
 
