@@ -34,6 +34,8 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     frequent = (keyed.select(F.explode(F.array_distinct("lines")).alias("line")).where("line is not null")
                 .groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("line"))
+    # Apart from the count, the join can split a line that very many documents share.
+    frequent = stored(frequent, "frequent_lines")
     found = keyed.select("id", "version", F.posexplode("lines").alias("at", "line")).join(frequent, "line")
     dropped = found.groupBy("id", "version").agg(F.collect_set("at").alias("dropped"))
 
