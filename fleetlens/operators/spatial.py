@@ -1,7 +1,6 @@
 """Spatial joins: nearest city and containing geofence.
 
-* Nearest city is a 1-nearest-neighbour search against a small, fixed city
-  table.  It runs map-side in Arrow batches with vectorised numpy, so no ping
+* Nearest city is a 1-nearest-neighbour search.  Against a small city table it runs map-side in Arrow batches with vectorised numpy, so no ping
   is shuffled and no pair of rows is materialised.  Each ping is compared
   with the cities of its 3 x 3 grid-cell block and the answer is kept only
   when it is closer than a proven lower bound for every city outside the
@@ -22,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import EARTH_RADIUS_M
+from fleetlens.operators.gazetteer import nearest_place
 
-# Largest city dimension shipped to the tasks for the nearest-city search.
+# Largest city table shipped to the tasks for the nearest-city search; larger ones are joined.
 MAX_CITIES = 50_000
 AREA_CELL_DEGREES = 1.0
 # Grid cell edge for the nearest-city candidate search, in degrees.
@@ -38,16 +38,18 @@ def nearest_city(
     lat_col: str = "latitude",
     lon_col: str = "longitude",
     cell_degrees: float = NEAREST_CELL_DEGREES,
+    max_shipped: int = MAX_CITIES,
 ) -> DataFrame:
     """Add ``city`` and ``distance_m``: the city at the least haversine distance.
 
     Ties go to the smallest name; null coordinates or an empty city table give
-    nulls.  ``cities`` has ``name, latitude, longitude``, one row per name; it
-    is a small fixed dimension, checked here to hold at most ``MAX_CITIES``.
+    nulls.  ``cities`` has ``name, latitude, longitude``, one row per name, and
+    any size: beyond ``max_shipped`` rows it is joined instead of shipped.
     """
-    rows = cities.select("name", "latitude", "longitude").limit(MAX_CITIES + 1).collect()
-    if len(rows) > MAX_CITIES:
-        raise ValueError(f"city dimension has more than {MAX_CITIES} rows; it must be a small dimension")
+    rows = cities.select("name", "latitude", "longitude").limit(max_shipped + 1).collect()
+    if len(rows) > max_shipped:
+        places = cities.select(F.lit(0).cast("long").alias("place_id"), "name", "latitude", "longitude")
+        return nearest_place(pings, places, lat_col, lon_col).drop("place_id")
     rows = sorted(rows, key=lambda r: r["name"])
     names = np.array([r["name"] for r in rows], dtype=object)
     c_lat = np.array([r["latitude"] for r in rows], dtype="float64")

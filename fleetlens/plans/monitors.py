@@ -9,6 +9,7 @@ from fleetlens.functions.timecols import epoch_seconds
 from fleetlens.plans import _sql
 from fleetlens.operators import crash, geofence, motion, status
 from fleetlens.operators import pings as P
+from fleetlens.operators.gazetteer import nearest_place
 from fleetlens.operators.spatial import area_lookup as lookup_area
 from fleetlens.operators.spatial import nearest_city as nearest
 from fleetlens.operators.vehicles import premium_pings
@@ -58,6 +59,12 @@ def nearest_city(spark, tables_dir):
     return nearest(pings, cities(spark, tables_dir))
 
 
+def nearest_gazetteer_place(spark, tables_dir):
+    """The nearest place that can send help for every ping, from a gazetteer too large for one task."""
+    pings = _log(spark, tables_dir).select("vin", "time", "latitude", "longitude")
+    return nearest_place(pings, read_table(spark, tables_dir, "places"))
+
+
 def area_lookup(spark, tables_dir):
     return lookup_area(P.distinct_fixes(_log(spark, tables_dir)), areas(spark, tables_dir))
 
@@ -206,6 +213,17 @@ best AS (
 SELECT p.vin, p.time, p.latitude, p.longitude, best.b.n AS city, best.b.d AS distance_m
 FROM p LEFT JOIN best ON p.rid = best.rid"""
 
+NEAREST_GAZETTEER_PLACE_SQL = f"""WITH spots AS (
+  SELECT latitude, longitude, min({{'n': name, 'i': place_id}}) AS place FROM places
+  WHERE name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL),
+points AS (SELECT DISTINCT latitude, longitude FROM ping_log WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+best AS (
+  SELECT p.latitude, p.longitude,
+         min({{'d': {_sql.hav("p.latitude", "p.longitude", "s.latitude", "s.longitude")}, 'p': s.place}}) AS b
+  FROM points p JOIN spots s ON true GROUP BY ALL)
+SELECT l.vin, l.time, l.latitude, l.longitude, b.p.i AS place_id, b.p.n AS city, b.d AS distance_m
+FROM ping_log l LEFT JOIN best ON l.latitude = best.latitude AND l.longitude = best.longitude"""
+
 AREA_LOOKUP_SQL = f"WITH {_sql.AREAS}, {_sql.located(_sql.fixes())} SELECT * FROM located"
 
 FIRST_CRASH_PER_VEHICLE_SQL = """SELECT vin, f.t AS time, f.s AS sequence, f.la AS latitude, f.lo AS longitude FROM (

@@ -88,6 +88,13 @@ GEOFENCES = StructType([
     StructField("max_longitude", DoubleType()),
 ])
 
+PLACES = StructType([
+    StructField("place_id", LongType()),
+    StructField("name", StringType()),
+    StructField("latitude", DoubleType()),
+    StructField("longitude", DoubleType()),
+])
+
 # Fields of a vehicle-state JSON document (a ping plus status and note).
 STATE_DOC = StructType([
     StructField("latitude", DoubleType()),
@@ -127,4 +134,5 @@ TABLES = {
     "operator_commands": OPERATOR_COMMANDS,
     "city_lines": CITY_LINES,
     "geofences": GEOFENCES,
+    "places": PLACES,
 }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.schemas import TABLES
+from fleetlens.session import work_path
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -13,3 +15,10 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table, read as Parquet with its declared schema (no inference)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared checkpoint folder and read back, for results used more than once."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

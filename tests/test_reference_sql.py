@@ -24,6 +24,7 @@ CASES = {
     "resent_ping_dedup": (monitors.resent_ping_dedup, monitors.RESENT_PING_DEDUP_SQL),
     "late_ping_handling": (monitors.late_ping_handling, monitors.LATE_PING_HANDLING_SQL),
     "nearest_city": (monitors.nearest_city, monitors.NEAREST_CITY_SQL),
+    "nearest_gazetteer_place": (monitors.nearest_gazetteer_place, monitors.NEAREST_GAZETTEER_PLACE_SQL),
     "area_lookup": (monitors.area_lookup, monitors.AREA_LOOKUP_SQL),
     "first_crash_per_vehicle": (monitors.first_crash_per_vehicle, monitors.FIRST_CRASH_PER_VEHICLE_SQL),
     "first_crash_stream": (monitors.first_crash_stream, monitors.FIRST_CRASH_STREAM_SQL),
