@@ -1,4 +1,4 @@
-"""Reports over the ping log: feed health by the hour, and vehicles that need maintenance."""
+"""Reports over the ping log: feed health, vehicles that need maintenance, trips and the use of areas."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ordering import PING_ORDER
+from fleetlens.operators.geofence import area_visits, busiest_instant
 from fleetlens.operators.pings import arrival_watermarks, resent_ping_groups
 from fleetlens.operators.spatial import nearest_city
+from fleetlens.operators.trips import TRIP_GAP_SECONDS, trips
 from fleetlens.plans import _sql
-from fleetlens.plans.monitors import cities
+from fleetlens.plans.monitors import area_transitions, areas, cities, leg_distances
 from fleetlens.plans.vehicles import NOTICE_CTES, maintenance_alert_rows, notice_file_load
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, stored
 
 CRASH_CODE = "B0001"
 
@@ -61,6 +63,31 @@ def maintenance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("codes", F.array().cast("array<string>")).alias("codes"), "last_code_time", "latitude", "longitude", "city")
 
 
+def trip_log(spark: SparkSession, tables_dir: str, gap_seconds: float = TRIP_GAP_SECONDS) -> DataFrame:
+    """Each vehicle's trips: times, pings, metres driven and the cities nearest to both ends."""
+    found, towns = trips(leg_distances(spark, tables_dir), gap_seconds), cities(spark, tables_dir)
+    for end in ("from", "to"):
+        found = (nearest_city(found, towns, f"{end}_latitude", f"{end}_longitude")
+                 .withColumnRenamed("city", f"{end}_city").drop("distance_m"))
+    return found.select("vin", "start_time", "end_time", "pings", "metres", "from_city", "to_city")
+
+
+def area_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each geofence area is used: visits, vehicles, seconds spent there and the most vehicles at once.
+
+    A visit still under way is measured up to the last event time in the log.
+    """
+    log_end = read_table(spark, tables_dir, "ping_log").agg(F.max("time")).first()[0]
+    visits = stored(area_visits(stored(area_transitions(spark, tables_dir), "area_transitions")), "area_visits")
+    totals = visits.groupBy("area").agg(
+        F.count("*").alias("visits"), F.count_distinct("vin").alias("vehicles"),
+        F.sum(F.coalesce("end", F.lit(log_end).cast("double")) - F.col("begin")).alias("seconds"))
+    used = totals.join(busiest_instant(visits), "area", "left")
+    return (areas(spark, tables_dir).select(F.col("name").alias("area")).join(used, "area", "left")
+            .fillna(0, ["visits", "vehicles", "seconds", "peak"])
+            .select("area", "visits", "vehicles", "seconds", "peak", "peak_time"))
+
+
 # --- reference SQL (DuckDB, tables as views) ---------------------------------
 
 FEED_HEALTH_REPORT_SQL = f"""WITH {_sql.arrival_marks()},
@@ -90,3 +117,37 @@ SELECT d.vin, d.year, d.make, d.model, d.notices, d.codes, d.last_code_time, s.l
        (SELECT c.name FROM cities c WHERE s.latitude IS NOT NULL
         ORDER BY {_sql.hav("s.latitude", "s.longitude", "c.latitude", "c.longitude")}, c.name LIMIT 1) AS city
 FROM due d LEFT JOIN seen s ON d.vin = s.vin"""
+
+
+TRIP_LOG_SQL = f"""WITH {_sql.CITIES}, {_sql.legs(_sql.fixes())},
+numbered AS (
+  SELECT *, prev_time IS NULL OR time - prev_time > 300 AS starts,
+         count(*) FILTER (WHERE prev_time IS NULL OR time - prev_time > 300) OVER (
+           PARTITION BY vin ORDER BY time, sequence, latitude, longitude ROWS UNBOUNDED PRECEDING) AS trip FROM legs),
+trips AS (
+  SELECT vin, count(*) AS pings, coalesce(sum(metres) FILTER (WHERE NOT starts), 0) AS metres,
+         min({{'t': time, 's': sequence, 'la': latitude, 'lo': longitude}}) AS f,
+         max({{'t': time, 's': sequence, 'la': latitude, 'lo': longitude}}) AS l
+  FROM numbered GROUP BY vin, trip),
+ends AS (SELECT DISTINCT unnest([f.la, l.la]) AS la, unnest([f.lo, l.lo]) AS lo FROM trips),
+near AS (
+  SELECT e.la, e.lo, min({{'d': {_sql.hav("e.la", "e.lo", "c.latitude", "c.longitude")}, 'n': c.name}}).n AS city
+  FROM ends e JOIN cities c ON true GROUP BY ALL)
+SELECT vin, f.t AS start_time, l.t AS end_time, pings, metres, a.city AS from_city, b.city AS to_city
+FROM trips LEFT JOIN near a ON f.la = a.la AND f.lo = a.lo LEFT JOIN near b ON l.la = b.la AND l.lo = b.lo"""
+
+AREA_USAGE_REPORT_SQL = f"""WITH {_sql.AREAS}, {_sql.located(_sql.fixes())}, {_sql.TRANSITIONS},
+visits AS (
+  SELECT new_area AS area, vin, time AS begin_time,
+         lead(time) OVER (PARTITION BY vin ORDER BY time, sequence, latitude, longitude) AS end_time FROM transitions
+  QUALIFY new_area IS NOT NULL),
+totals AS (
+  SELECT area, count(*) AS visits, count(DISTINCT vin) AS vehicles,
+         sum(coalesce(end_time, (SELECT max(time) FROM ping_log)) - begin_time) AS seconds FROM visits GROUP BY area),
+instants AS (
+  SELECT i.area, i.begin_time AS instant, count(*) AS inside FROM (SELECT DISTINCT area, begin_time FROM visits) i
+  JOIN visits v ON v.area = i.area AND v.begin_time <= i.begin_time AND (v.end_time IS NULL OR v.end_time > i.begin_time) GROUP BY ALL),
+busiest AS (SELECT area, inside, instant FROM instants QUALIFY row_number() OVER (PARTITION BY area ORDER BY inside DESC, instant) = 1)
+SELECT a.name AS area, coalesce(visits, 0) AS visits, coalesce(vehicles, 0) AS vehicles, coalesce(seconds, 0) AS seconds,
+       coalesce(inside, 0) AS peak, instant AS peak_time
+FROM areas a LEFT JOIN totals t ON a.name = t.area LEFT JOIN busiest b ON a.name = b.area"""

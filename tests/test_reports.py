@@ -5,13 +5,18 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from fleetlens.operators.geofence import busiest_instant
+from fleetlens.operators.trips import trips
 from fleetlens.plans import reports
+from fleetlens.plans.monitors import leg_distances
 from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("which", ["tables_medium", "tables_odd"])
 @pytest.mark.parametrize("query, sql", [(reports.feed_health_report, reports.FEED_HEALTH_REPORT_SQL),
-                                        (reports.maintenance_report, reports.MAINTENANCE_REPORT_SQL)])
+                                        (reports.maintenance_report, reports.MAINTENANCE_REPORT_SQL),
+                                        (reports.trip_log, reports.TRIP_LOG_SQL),
+                                        (reports.area_usage_report, reports.AREA_USAGE_REPORT_SQL)])
 def test_report_equals_reference_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(query(spark, tables), tables, sql)
@@ -26,3 +31,22 @@ def test_delay_quantiles(spark, tables_medium):
         delays = hours[row.source, row.hour]
         for p, value in ((0.5, row.delay_p50), (0.95, row.delay_p95)):
             assert (delays < value - 1e-6).mean() <= p + 0.01 and (delays <= value + 1e-6).mean() >= p - 0.01
+
+
+def test_trips_do_not_depend_on_slices(spark, tables_small):
+    legs = leg_distances(spark, tables_small).cache()
+    exact = ["vin", "start_time", "end_time", "pings", "from_latitude", "to_latitude"]
+    found = [sorted(trips(legs, bucket_seconds=s).select(*exact).collect()) for s in (7, 300, 1e9)]
+    assert found[0] == found[1] == found[2]
+    assert sum(r.pings for r in found[0]) == legs.count()
+
+
+def test_busiest_instant_ties_and_touching_visits(spark):
+    visits = spark.createDataFrame([
+        ("a", "v1", 0.0, 10.0), ("a", "v2", 10.0, 20.0),                     # one leaves as the other enters
+        ("b", "v1", 0.0, 5.0), ("b", "v2", 4.0, 6.0), ("b", "v3", 5.5, None),  # two at 4.0 and again at 5.5
+        ("c", "v1", 3.0, 3.0),                                               # no time at all inside
+    ], "area string, vin string, begin double, end double")
+    for width in (1.0, 3600.0):
+        got = {r.area: (r.peak, r.peak_time) for r in busiest_instant(visits, width).collect()}
+        assert got == {"a": (1, 0.0), "b": (2, 4.0)}
