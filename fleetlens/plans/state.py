@@ -100,7 +100,11 @@ def console_replay(state: DataFrame, commands: DataFrame, per_pass: int = consol
     change nothing.  The acting commands are read to the driver to compile their
     predicates; each distinct predicate is compiled once.
     """
-    parsed = console.parse_commands(commands)
+    return replay_parsed(state, console.parse_commands(commands), per_pass)
+
+
+def replay_parsed(state: DataFrame, parsed: DataFrame, per_pass: int = console.COMMANDS_PER_PASS) -> DataFrame:
+    """``console_replay`` of lines that ``console.parse_commands`` has read."""
     acting = (parsed.where(F.col("verb").isin(*console.ACTING_VERBS))
               .select("command_id", "issued_at", "verb", "predicate")
               .orderBy("issued_at", "command_id").collect())
