@@ -31,6 +31,8 @@ PING_ORDER = ("time", "sequence", "latitude", "longitude")
 # while slicing a hot key into many balanced tasks.
 EVENT_BUCKET_SECONDS = 300
 ARRIVAL_BUCKET_SECONDS = 60
+# Buckets that one task puts in order when there are no keys to part them by.
+BUCKETS_PER_TASK = 1000
 
 
 def time_bucket(seconds_col, width_seconds: float) -> Column:
@@ -82,26 +84,26 @@ def prior_max(
     order: Sequence[str],
     value: Column,
     name: str = "prior_max",
-    strict_on_order: bool = False,
+    levels: int = 2,
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` over the earlier rows of the same keys.
 
-    Rows are ordered by ``bucket`` then ``order``.  With ``strict_on_order`` the
-    order is a single numeric column and rows with an equal value are not
-    counted as earlier (a ``RANGE`` frame); otherwise every row before the
-    current one in the total order counts (a ``ROWS`` frame).  Null when no
-    earlier row exists.
+    Rows are ordered by ``bucket`` then ``order``; every row before the current
+    one in that order counts.  Null when no earlier row exists.  Without keys
+    the bucket summaries are themselves taken in wider buckets, down to
+    ``levels`` of them, so no task orders all summaries.
     """
     keys, order = list(keys), list(order)
     base = df.withColumn("_v", value)
-    w = Window.partitionBy(*keys, bucket).orderBy(*order)
-    w = (w.rangeBetween(Window.unboundedPreceding, -1) if strict_on_order
-         else w.rowsBetween(Window.unboundedPreceding, -1))
+    w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = base.withColumn("_within", F.max("_v").over(w))
 
     summaries = base.groupBy(*keys, bucket).agg(F.max("_v").alias("_bmax"))
-    wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    before = summaries.select(*keys, bucket, F.max("_bmax").over(wb).alias("_before"))
-
+    if keys or levels == 1:
+        wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        before = summaries.select(*keys, bucket, F.max("_bmax").over(wb).alias("_before"))
+    else:
+        wide = summaries.withColumn("_wide", F.floor(F.col(bucket) / BUCKETS_PER_TASK))
+        before = prior_max(wide, [], "_wide", [bucket], F.col("_bmax"), "_before", levels - 1).select(bucket, "_before")
     joined = rows.join(before, [*keys, bucket], "left")
     return joined.select(*df.columns, F.greatest("_within", "_before").alias(name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.ordering import arrival_bucket, prior_max
 from fleetlens.functions.timecols import event_ts
+from fleetlens.sources.tables import stored
 
 FIX_COLUMNS = ("vin", "time", "sequence", "latitude", "longitude")
 PING_FIELDS = ("vin", "latitude", "longitude", "time", "sequence", "obd_codes")
@@ -67,17 +68,16 @@ def arrival_watermarks(
 
     The watermark is the greatest event time among pings that arrived strictly
     earlier, minus the allowed lateness; a ping is on time when there is no
-    watermark yet or its time is at or above it.  The running maximum is taken
-    per arrival-time bucket and completed from the per-bucket maxima, so no
-    single task sees the whole log.
+    watermark yet or its time is at or above it.  The log is first reduced to
+    one row per arrival instant, so a backfill that arrives all at once stays
+    spread; the running maximum over those is taken per slice of arrival time
+    and completed from the slices' maxima.
     """
-    micros = F.unix_micros("ingested_at")
-    marked = prior_max(
-        ping_log.withColumn("_bucket", arrival_bucket("ingested_at", bucket_seconds)).withColumn("_arr", micros),
-        keys=[], bucket="_bucket", order=["_arr"], value=F.col("time"), name="_seen", strict_on_order=True,
-    )
+    arrivals = stored(ping_log.groupBy("ingested_at").agg(F.max("time").alias("_top")), "arrivals").select(
+        "*", F.unix_micros("ingested_at").alias("_arr"), arrival_bucket("ingested_at", bucket_seconds).alias("_bucket"))
+    seen = prior_max(arrivals, keys=[], bucket="_bucket", order=["_arr"], value=F.col("_top"), name="_seen")
     wm = F.col("_seen") - float(lateness_s)
-    return marked.select(
+    return ping_log.join(seen.select("ingested_at", "_seen"), "ingested_at", "left").select(
         *ping_log.columns,
         wm.alias("watermark"),
         (wm.isNull() | (F.col("time") >= wm)).alias("on_time"),
