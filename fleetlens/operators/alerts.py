@@ -13,8 +13,3 @@ def alert_rows(**sources: DataFrame) -> DataFrame:
     parts = [df.where(F.col("message").isNotNull()).select(F.lit(kind).alias("kind"), "vin", "message")
              for kind, df in sources.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def append_alerts(alerts: DataFrame, path: str) -> None:
-    """Append alert lines to the alert table (Parquet)."""
-    alerts.write.mode("append").parquet(path)

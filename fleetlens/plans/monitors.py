@@ -17,7 +17,7 @@ from fleetlens.session import work_path
 from fleetlens.sources.areas import valid_areas
 from fleetlens.sources.cities import city_table, parse_city_lines
 from fleetlens.sources.snapshot import import_state_docs
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import append_missing, read_table
 
 
 def _log(spark, d):
@@ -84,11 +84,9 @@ def crash_dispatch_rows(spark, tables_dir):
     return crash.dispatch(first_crash_stream(spark, tables_dir), cities(spark, tables_dir))
 
 
-def crash_dispatch(spark, tables_dir):
-    """Crash job: dispatch rows, appended to the alert log; returns the rows written."""
-    out = work_path(spark, "crash_dispatch")
-    crash_dispatch_rows(spark, tables_dir).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+def crash_dispatch(spark, tables_dir, table_dir: str | None = None):
+    """Crash job: brings the dispatch table in ``table_dir`` (default: a new one) up to date and returns it."""
+    return append_missing(crash_dispatch_rows(spark, tables_dir), table_dir or work_path(spark, "crash_dispatch"))
 
 
 # --- motion ----------------------------------------------------------------

@@ -15,7 +15,7 @@ from fleetlens.plans import monitors as M
 from fleetlens.plans.vehicles import NOTICE_CTES, maintenance_alerts
 from fleetlens.session import work_path
 from fleetlens.sources.snapshot import import_state_docs
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import append_missing, read_table
 
 # The predicate used when none is given: a box around the Charlotte region.
 DEFAULT_PREDICATE = "latitude between 35 and 37 and longitude between -84 and -80"
@@ -156,11 +156,9 @@ def alert_log_rows(spark, tables_dir, geofence=None, crashes=None, mileage=None)
     )
 
 
-def alert_log(spark, tables_dir):
-    """All alerts appended to the alert table; returns the rows written."""
-    out = work_path(spark, "alert_log")
-    alert_log_rows(spark, tables_dir).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+def alert_log(spark, tables_dir, table_dir: str | None = None):
+    """Brings the alert table in ``table_dir`` (default: a new one) up to date with every monitor and returns it."""
+    return append_missing(alert_log_rows(spark, tables_dir), table_dir or work_path(spark, "alert_log"))
 
 
 def fleet_status(spark, tables_dir):

@@ -8,7 +8,7 @@ from fleetlens.operators import vehicles as V
 from fleetlens.plans import _sql
 from fleetlens.session import work_path
 from fleetlens.sources.notices import notice_rejects, parse_notice_lines, valid_notices
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import append_missing, read_table
 
 
 def _registry(spark, d):
@@ -32,14 +32,15 @@ def maintenance_alert_rows(notices: DataFrame, registry: DataFrame) -> DataFrame
 
 
 def maintenance_job(spark: SparkSession, notice_lines: DataFrame, registry: DataFrame, out_dir: str) -> dict[str, str]:
-    """Batch maintenance job: parse notices, reject bad lines, match vehicles, append alerts.
+    """Batch maintenance job: parse notices, reject bad lines, match vehicles, append new alerts.
 
-    Returns when the alerts are written, so the caller waits for the job.
+    Returns when the alerts are written, so the caller waits for the job.  Running it again
+    over the same notices adds nothing.
     """
     parsed = parse_notice_lines(notice_lines)
     paths = {"alerts": f"{out_dir}/alerts", "rejects": f"{out_dir}/rejects"}
-    notice_rejects(parsed).write.mode("append").parquet(paths["rejects"])
-    maintenance_alert_rows(valid_notices(parsed), registry).write.mode("append").parquet(paths["alerts"])
+    append_missing(notice_rejects(parsed), paths["rejects"])
+    append_missing(maintenance_alert_rows(valid_notices(parsed), registry), paths["alerts"])
     return paths
 
 

@@ -22,3 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_missing(rows: DataFrame, path: str) -> DataFrame:
+    """Append the rows that the Parquet table at ``path`` lacks and return the table.
+
+    Repeated rows count: a row found three times and held once is appended twice.  A job
+    that runs again over the same input, or was interrupted, therefore adds nothing twice.
+    """
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    rows.exceptAll(table).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
