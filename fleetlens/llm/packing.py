@@ -12,7 +12,9 @@ repeated by itself.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +28,13 @@ from fleetlens.llm.tables import read
 # How byte-level rank files split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOWS_PER_GROUP = 16
+# A run of white space from here on may be too long for the rank file's reader, which fails at a million characters.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
 def load_encoding(path: str):
-    """A byte-level encoding from a rank file; special tokens in a text are ordinary text."""
+    """A byte-level encoding from a rank file, without added tokens."""
     import base64
 
     import tiktoken
@@ -39,6 +44,29 @@ def load_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+class Encoder:
+    """Token ids as the ``tokenizers`` library gives them for the tokenizer file beside a rank file.
+
+    The rank file makes the same ids several times faster, but for added tokens such as
+    ``<|endoftext|>`` and for very long white space; texts with these go to ``tokenizers``.
+    """
+
+    def __init__(self, ranks_path: str):
+        self.path = os.path.splitext(ranks_path)[0] + ".json"
+        with open(self.path, encoding="utf-8") as file:
+            self.added = [token["content"] for token in json.load(file)["added_tokens"]]
+        self.ranks, self.whole = load_encoding(ranks_path), None
+
+    def __call__(self, text: str) -> list[int]:
+        if not any(token in text for token in self.added) and not (len(text) >= LONG_SPACE and LONG_SPACES.search(text)):
+            return self.ranks.encode_ordinary(text)
+        if self.whole is None:
+            import tokenizers
+
+            self.whole = tokenizers.Tokenizer.from_file(self.path)
+        return self.whole.encode(text, add_special_tokens=False).ids
+
+
 def deal(lengths: list[int], n_windows: int) -> list[list[int]]:
     """Pieces for each of ``n_windows``, by index, with nearly equal total lengths."""
     empty = [(0, None)] * (n_windows - 1)
@@ -129,16 +157,17 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     Each text becomes its tokens and ``end_token``; a null text is empty.  A piece has its
     ``start`` in the text's tokens, its ``length``, the ``tokens`` as little-endian 32-bit
     integers, the text's ``doc_tokens``, and its ``sequence_id`` and ``offset`` there.
-    ``ranks_path`` is a rank file that every executor can read.  Rows that repeat an id or
-    have none are texts of their own.
+    ``ranks_path`` is a rank file that every executor can read, with the tokenizer file of
+    the same name, ending in ``.json``, beside it.  Rows that repeat an id or have none are
+    texts of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
+        encode = Encoder(ranks_path)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                packer.add(doc_id, np.array([*encoding.encode_ordinary(text.as_py() or ""), end_token], "<u4"))
+                packer.add(doc_id, np.array([*encode(text.as_py() or ""), end_token], "<u4"))
                 if len(packer.done) >= 1000:
                     yield packer.take()
         if packer.waiting:

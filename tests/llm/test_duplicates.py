@@ -117,13 +117,14 @@ def test_packing_round_trip(spark, odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    rows = [r for r in odd_docs if r[0] is not None and r[0] != 209] + [(300, "a  b \n\n c <|endoftext|> ", "s")]
+    # Made up: an added token inside a text, and white space of more than a million characters.
+    rows = [r for r in odd_docs if r[0] is not None and r[0] != 209] + [(300, "a  b \n\n c <|endoftext|> ", "s"), (301, "a" + " " * 1_100_000 + "b", "s")]
     pieces = packing.pack(table(spark, rows), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     ids, windows = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert len(ids.setdefault(p.doc_id, [])) == p.start and p.length == len(p.tokens) // 4
         ids[p.doc_id].extend(np.frombuffer(p.tokens, "<u4").tolist())
+    assert 50256 in ids[300]
     for doc_id, text, _ in rows:
         assert ids[doc_id] == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
