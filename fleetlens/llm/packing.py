@@ -179,17 +179,16 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     return pieces.withColumnRenamed("id", id_col)
 
 
+def pack_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """The last stage of a corpus: its documents as packed pieces with their tokens."""
+    return pack(docs, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def packed_pieces(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """The pieces with a checksum in place of their tokens."""
-    pieces = pack(docs, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack_documents(docs, ranks_path).select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens, packed into sequences of 1024."""
     return packed_pieces(read(spark, tables_dir, "documents"))
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """The last stage of a corpus: its documents as packed pieces."""
-    return packed_pieces(docs)

@@ -135,6 +135,11 @@ def test_packing_round_trip(spark, odd_docs):
     assert checked[207, 0] == zlib.crc32(np.array(ids[207][:1024], "<u4").tobytes())
 
 
+def test_packed_corpus_holds_its_tokens(spark):
+    piece, = packing.pack_documents(table(spark, [(1, "a b", "s")])).collect()
+    assert np.frombuffer(piece.tokens, "<u4").tolist() == [64, 275, 0]
+
+
 def test_differencing_deals_every_piece_once():
     lengths = [400, 300, 300, 200, 200, 200, 100, 100]
     windows = packing.deal(lengths, 3)
