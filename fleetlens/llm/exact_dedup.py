@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read, stored
+from fleetlens.llm.tables import numbered, read, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FAN_IN = 16
@@ -59,9 +59,10 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text a larger id repeats; rows without an id stay."""
-    found = exact_duplicates(docs, keep="largest")
-    return docs.join(found.where("not kept and doc_id is not null").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One row of each text, that of the largest id; a row without an id stays only where no other has one."""
+    rows = numbered(docs)
+    found = exact_duplicates(rows.withColumn("_id", F.struct("doc_id", "_row")), "_id", keep="largest")
+    return rows.join(found.where("not kept").select("_id._row"), "_row", "left_anti").drop("_row")
 
 
 EXACT_DUPLICATE_GROUPS_SQL = """

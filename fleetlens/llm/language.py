@@ -155,9 +155,9 @@ def identify_languages(texts: DataFrame, id_col: str, text: Column, declared: Co
                          (speech & (F.col("probability") >= least_probability)).alias("accepted"))
 
 
-def _of_documents(docs: DataFrame) -> DataFrame:
+def _of_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Documents carry a declared language and a source, which stands for the host; they have no address."""
-    return identify_languages(docs, "doc_id", F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
+    return identify_languages(docs, id_col, F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,6 +166,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents in one of the corpus's languages; rows without an id stay."""
-    rejected = _of_documents(docs).where("not accepted").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents in one of the corpus's languages, each row judged for itself.
+
+    Rows are told apart by all that the verdict depends on, so equal keys have equal verdicts.
+    """
+    rows = docs.withColumn("_judged", F.struct("doc_id", F.sha2("text", 256).alias("digest"), "lang", "source"))
+    rejected = _of_documents(rows, "_judged").where("not accepted").select("_judged").distinct()
+    return rows.join(rejected, "_judged", "left_anti").drop("_judged")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
 from fleetlens.llm.shingles import Shingler, mixed
-from fleetlens.llm.tables import group_bounds, read, stored, whole_groups
+from fleetlens.llm.tables import group_bounds, numbered, read, stored, whole_groups
 
 COORDINATES = 128
 BAND_ROWS = 4
@@ -236,7 +236,10 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those that resemble one of a smaller id; rows without an id stay."""
-    found = near_duplicates(docs)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of near copies, that of the smallest id; a row without an id stays only where no other has one."""
+    rows = numbered(docs)
+    found = stored(near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row"), "near_copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")
+    kept = found.groupBy("component_id").agg(first).select("first._row")
+    dropped = found.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").drop("_row")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from fleetlens.llm import exact_dedup, line_dedup, mixing, packing
-from fleetlens.llm.near_dedup import near_duplicates
+from fleetlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_shingles string, size int, kept boolean"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +79,15 @@ def test_exact_duplicates(spark, odd_docs):
     assert got[209].group_size == 3 and got[209].kept
 
 
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    a, b, c = "one two three four five six", "a text that no other row has", "said by rows without any id"
+    docs = table(spark, [(5, a, "s"), (5, b, "s"), (9, a, "s"), (9, a, "s"), (None, a, "s"), (None, c, "s"), (None, c, "s")])
+    for drop, keeper in ((exact_dedup.drop_exact_duplicates, 9), (drop_near_duplicates, 5)):
+        got = drop(docs)
+        assert got.columns == docs.columns
+        assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(keeper, a), (5, b), (None, c)])
+
+
 @pytest.mark.parametrize("size", ["odd", "sf0.001"])
 @pytest.mark.parametrize("query, sql", [(exact_dedup.exact_duplicate_groups, exact_dedup.EXACT_DUPLICATE_GROUPS_SQL),
                                         (line_dedup.frequent_line_removal, line_dedup.FREQUENT_LINE_REMOVAL_SQL)])

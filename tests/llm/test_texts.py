@@ -58,6 +58,11 @@ def test_languages(spark):
     assert got[3, "und"] is False and (None, "de") in got
     assert language._of_documents(docs.limit(0)).collect() == []
 
+    shared = [(-1, "12 34 !!", "en", None), (-1, "the thing is that of the other", "en", None), (None, "12 34 !!", "en", None)]
+    pairs = docs.select("doc_id", "text", "lang", "source").union(spark.createDataFrame(shared, pairs.schema))
+    kept = language.keep_known_languages(pairs).where("doc_id is null or doc_id < 0").collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(-1, "the thing is that of the other")]
+
 
 def test_chat_round_trip(spark):
     long = "word " * 5000
