@@ -37,15 +37,15 @@ def unescaped(text: Column) -> Column:
     return text
 
 
-def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256, system: int = 512) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """``conv_id, window, text, n_repeated, loss_spans`` for each window of each conversation.
 
     ``turns`` has ``conv_id, turn, role, text``; null roles and texts are empty.  Rows of a
     conversation follow ``turn``, then role and text; repeated rows are turns of their own.
     Tokens are words and four for the markers.  A window repeats the first turn, if it is a
-    system turn of up to ``system`` tokens, and up to ``history`` tokens of preceding turns:
-    its first ``n_repeated`` turns.  The rest of ``budget`` is for new turns; a longer turn
-    has a window of its own.  ``loss_spans`` gives start and length, in characters of
+    system turn, and up to ``history`` tokens of preceding turns: its first ``n_repeated``
+    turns.  The rest of ``budget`` is for new turns; a longer turn has a window of its own,
+    and so has every turn when the system turn leaves no rest.  ``loss_spans`` gives start and length, in characters of
     ``text``, of each target.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
@@ -59,11 +59,13 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
              .withColumn("piece", F.struct("place", F.concat(F.lit("<turn "), escaped(F.col("role")), F.lit(">")).alias("head"),
                                            escaped(F.col("text")).alias("body"), (F.col("role") == "assistant").alias("target"))))
     # Turns that start and end in one stretch of the room share a span; one that crosses stands alone.
-    room = budget - history - system
-    stretch = F.floor(F.col("start") / room)
-    crosses = (F.floor((F.col("end") - 1) / room) > stretch).cast("long")
+    # A system turn takes its length from the room and lies before the first stretch.
     leads = F.first("role").over(conversation.orderBy("place")) == "system"
-    leads = leads & (F.first("tokens").over(conversation.orderBy("place")) <= system)
+    lead = F.when(leads, F.first("tokens").over(conversation.orderBy("place"))).otherwise(0)
+    turns = turns.withColumn("lead_tokens", lead)
+    room = F.greatest(F.lit(budget - history) - F.col("lead_tokens"), F.lit(1))
+    stretch = F.floor(F.greatest(F.col("start") - F.col("lead_tokens"), F.lit(0)) / room)
+    crosses = (F.floor((F.col("end") - F.col("lead_tokens") - 1) / room) > stretch).cast("long")
     turns = (turns.withColumn("window", stretch * 2 + crosses)
              .withColumn("leader", F.when(leads, F.first("piece").over(conversation.orderBy("place"))))
              .withColumn("before", F.collect_list("piece").over(conversation.orderBy("start").rangeBetween(-history, -1))))

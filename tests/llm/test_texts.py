@@ -71,7 +71,7 @@ def test_chat_round_trip(spark):
             (2, 0, None, "x"), (2, 0, None, "x"), (2, None, "assistant", ""), (2, 1, "a>b", "y"), (None, 0, "assistant", "lost")]
     rows += [(3, i, ("user", "assistant")[i % 2], f"turn {i} " * 20) for i in range(60)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("window", F.lit("clash"))
-    windows = chat.format_conversations(turns, budget=300, history=60, system=40)
+    windows = chat.format_conversations(turns, budget=300, history=60)
     got = {r.conv_id: r for r in chat.read_back(windows).collect()}
     import hashlib
 
@@ -87,6 +87,18 @@ def test_chat_round_trip(spark):
     assert chat.read_back(chat.format_conversations(turns.limit(0))).collect() == []
 
 
+def test_long_system_turns_stay_in_every_window(spark):
+    # Made up: system turns within the budget and beyond it.
+    rows = [(conv, 0, "system", f"rule{conv} " * n) for conv, n in ((1, 150), (2, 400))]
+    rows += [(conv, i, ("assistant", "user")[i % 2], f"turn {i} " * 10) for conv in (1, 2) for i in range(1, 21)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat.format_conversations(turns, budget=300, history=60).collect()
+    assert len({r.window for r in got if r.conv_id == 1}) > 4
+    assert all(r.text.startswith(f"<turn system>rule{r.conv_id} ") and r.text.count("<turn system>") == 1 for r in got)
+    assert max(len(r.text.split()) for r in got if r.conv_id == 1) <= 300
+    assert {r.n_turns for r in chat.read_back(chat.format_conversations(turns, budget=300, history=60)).collect()} == {21}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
