@@ -41,7 +41,11 @@ BOILERPLATE = frozenset("""ad ads advert adverts advertisement advertising alert
     navigation newsletter notice notification pager pagination popup promo promoted promotion recommended related replies
     reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 CONTENT = frozenset("article body content entry main post story text".split())
-BOILERPLATE_NAME, CONTENT_NAME = -9.0, 1.5
+# Words of boilerplate that name parts and subjects of articles as well; good text outweighs them.
+TOPICS = frozenset("""advertising alert banner consent copyright disclaimer discussion form header navigation notice notification
+    promotion recommended related replies reply search sharing social subscription""".split())
+BOILERPLATE_NAME, TOPIC_NAME, CONTENT_NAME = -9.0, -3.0, 1.5
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Costs of telling neighbours apart, by what they have in common.
 SAME_PARENT, NEAR, FAR = 1.5, 0.5, 0.1
@@ -56,21 +60,26 @@ class Element:
 
 def _evidence(name: str, attributes: str, parent: Element) -> float:
     """What is known about text in a new element: the strongest doubt above it, or the nearest support."""
-    own = ELEMENTS.get(name, 0.0)
+    own, cost = ELEMENTS.get(name, 0.0), 0.0
     if name == "header" and parent.evidence > 0:
         own = 0.0
     if attributes and name not in ("html", "body"):
         words = {x.lower() for found in NAMES.findall(attributes) for x in PARTS.findall("".join(found))}
+        if name in HEADINGS:  # their names are anchors, made from what they say
+            words = set()
         doubt, support = words & BOILERPLATE, words & CONTENT
         if doubt and (not support or "comment" in words or "comments" in words) and not (own == 0.0 and name == "header"):
-            own = min(own, BOILERPLATE_NAME)
+            if doubt <= TOPICS:
+                cost = TOPIC_NAME
+            else:
+                own = min(own, BOILERPLATE_NAME)
         elif support and not doubt:
             own = own or CONTENT_NAME
         if HIDDEN.search(attributes):
             own = BOILERPLATE_NAME
     if parent.evidence < 0 or own < 0:
         return min(parent.evidence, own)
-    return max(parent.evidence, own)
+    return max(parent.evidence, own) + cost
 
 
 def blocks(page: str) -> list[tuple[str, int, Element]]:

@@ -28,6 +28,13 @@ def test_main_text_of_pages(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
 
 
+def test_anchors_in_articles_are_no_boilerplate():
+    said = "What the measurements say about the question, told at some length and in whole sentences."
+    page = f"""<article><h1>Title</h1><p>{said}</p><h2 id="related-work">Related work</h2><p>{said}</p><h2 class="section-header">Method</h2><p>{said}</p>
+        <section id="discussion"><h2 id="discussion">Discussion</h2><p>{said}</p><p>{said}</p></section></article>"""
+    assert main_text.main_text(page).split("\n\n") == ["Title", said, "Related work", said, "Method", said, "Discussion", said, said]
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(60):
