@@ -152,10 +152,10 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50, id_col: str = "doc_id
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    item_ids = items.select(F.col(item_id_col).alias("item_id")).schema
-    found = [spark.createDataFrame([], "item long, rank int, id long, score long").join(spark.createDataFrame([], item_ids))]
+    kind = items.schema[item_id_col].dataType.simpleString()
+    found = [spark.createDataFrame([], f"item long, rank int, id long, score long, item_id {kind}")]
     for block in item_blocks(items, item_id_col, item_text_col):
-        names = spark.createDataFrame(list(enumerate(block.ids)), f"item long, item_id {item_ids[0].dataType.simpleString()}")
+        names = spark.createDataFrame(list(enumerate(block.ids)), f"item long, item_id {kind}")
         found.append(search_block(texts, block, k).join(F.broadcast(names), "item"))
     return reduce(DataFrame.unionByName, found).select(F.col("item_id").alias(item_id_col), "rank", F.col("id").alias(id_col), "score")
 
