@@ -122,6 +122,20 @@ marked AS (
   FROM {log} p JOIN arrivals a ON p.ingested_at = a.ingested_at)"""
 
 
+def slice_marks(seconds: int, log: str = "ping_log") -> str:
+    """CTE ``counted``: distinct fixes with the least watermark (``wm``) of their copies, one watermark per slice of arrival time."""
+    return f"""
+slices AS (
+  SELECT floor(epoch(ingested_at) / {seconds}) AS slice, max(time) AS latest FROM {log} GROUP BY slice),
+slice_watermarks AS (
+  SELECT slice, max(latest) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20 AS wm FROM slices),
+counted AS (
+  SELECT vin, time, sequence, latitude, longitude, nullif(min(coalesce(wm, {NEG_INF})), {NEG_INF}) AS wm
+  FROM {log} JOIN slice_watermarks ON slice = floor(epoch(ingested_at) / {seconds})
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY vin, time, sequence, latitude, longitude)"""
+
+
 def window_speed(fix_rows: str, counted: bool = False) -> str:
     """CTE ``speeds`` over ``fix_rows`` (which has a ``wm`` column when ``counted``)."""
     keep = "WHERE wm IS NULL OR (ws_us + 240000000) / 1e6 > wm" if counted else ""

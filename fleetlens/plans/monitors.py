@@ -248,7 +248,7 @@ SLIDING_SPEED_STREAM_SQL = f"""WITH {_COUNTED_FIXES}, {_sql.window_speed("SELECT
 SELECT * FROM speeds"""
 
 
-def _status_steps(speeds_cte: str) -> str:
+def status_steps(speeds_cte: str) -> str:
     """Step-by-step replay of the speed rules with a recursive CTE (one step per verdict)."""
     return f"""WITH RECURSIVE {speeds_cte}, {_sql.STATE_IMPORT},
 verdicts AS (
@@ -267,9 +267,9 @@ steps(vin, rn, window_end, speed, old_status, new_status) AS (
 SELECT vin, window_end, speed, old_status, new_status FROM steps WHERE old_status IS DISTINCT FROM new_status"""
 
 
-SPEED_STATUS_UPDATE_SQL = _status_steps(_sql.window_speed(_sql.fixes()))
+SPEED_STATUS_UPDATE_SQL = status_steps(_sql.window_speed(_sql.fixes()))
 
-SPEEDER_DETECTION_SQL = _status_steps(
+SPEEDER_DETECTION_SQL = status_steps(
     f"{_COUNTED_FIXES}, {_sql.window_speed('SELECT * FROM counted', counted=True)}")
 
 DAILY_MILEAGE_SQL = f"""WITH {_sql.legs(_sql.fixes())}
