@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from fleetlens.llm.tables import read
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names made by programs, such as css-1ad9x: a digit before a letter.
+HASHED = re.compile(r"[0-9][a-zA-Z]")
 
 # Elements within a line of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
@@ -44,6 +47,11 @@ CONTENT = frozenset("article body content entry main post story text".split())
 # Words of boilerplate that name parts and subjects of articles as well; good text outweighs them.
 TOPICS = frozenset("""advertising alert banner consent copyright disclaimer discussion form header navigation notice notification
     promotion recommended related replies reply search sharing social subscription""".split())
+# Words in names like has-sidebar and comments-open, which tell of another element.
+TOLD_OF_NEXT, TOLD_OF_LAST = frozenset("has no with without".split()), frozenset("open closed enabled disabled on off".split())
+REMARKS = frozenset("comment comments discussion disqus replies reply respond".split())
+# The least share of a page's text in an element that wraps the page or its article.
+WRAPPER_SHARE = 0.5
 BOILERPLATE_NAME, TOPIC_NAME, CONTENT_NAME = -9.0, -3.0, 1.5
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -52,39 +60,61 @@ SAME_PARENT, NEAR, FAR = 1.5, 0.5, 0.1
 
 
 class Element:
-    __slots__ = ("evidence", "name", "parent")
-
-    def __init__(self, name: str, parent: Element | None, evidence: float):
-        self.name, self.parent, self.evidence = name, parent, evidence
-
-
-def _evidence(name: str, attributes: str, parent: Element) -> float:
-    """What is known about text in a new element: the strongest doubt above it, or the nearest support."""
-    own, cost = ELEMENTS.get(name, 0.0), 0.0
-    if name == "header" and parent.evidence > 0:
-        own = 0.0
-    if attributes and name not in ("html", "body"):
-        words = {x.lower() for found in NAMES.findall(attributes) for x in PARTS.findall("".join(found))}
-        if name in HEADINGS:  # their names are anchors, made from what they say
-            words = set()
-        doubt, support = words & BOILERPLATE, words & CONTENT
-        if doubt and (not support or "comment" in words or "comments" in words) and not (own == 0.0 and name == "header"):
+    """An element with the words in its names, the length of all text in it, and whether it holds the page's subject."""
+
+    __slots__ = ("evidence", "hidden", "name", "parent", "size", "subject", "words")
+
+    def __init__(self, name: str, parent: Element | None, attributes: str = ""):
+        self.name, self.parent, self.size, self.evidence = name, parent, 0, 0.0
+        named = attributes and name not in ("html", "body")
+        self.hidden = bool(named and HIDDEN.search(attributes))
+        # Names of headings are anchors, made from what they say.
+        self.words = _words(attributes) if named and name not in HEADINGS else frozenset()
+        self.subject = name in ("article", "main", "h1") and not self.words & BOILERPLATE
+
+
+def _words(attributes: str) -> frozenset[str]:
+    """The words of an element's own names that say what it is."""
+    found = set()
+    for name in " ".join("".join(x) for x in NAMES.findall(attributes)).split():
+        if not HASHED.search(name):
+            words = [x.lower() for x in PARTS.findall(name)]
+            found.update(word for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False)
+                         if before not in TOLD_OF_NEXT and after not in TOLD_OF_LAST)
+    return frozenset(found)
+
+
+def _weigh(elements: list[Element]) -> None:
+    """Set the evidence of all elements, given in the order of their start: the strongest doubt above each, or the nearest support."""
+    page = elements[0]
+    for element in reversed(elements[1:]):
+        element.parent.size += element.size
+        element.parent.subject |= element.subject
+    for element in elements[1:]:
+        above, own, cost = element.parent.evidence, ELEMENTS.get(element.name, 0.0), 0.0
+        doubt, support = element.words & BOILERPLATE, element.words & CONTENT
+        # Whatever it is called, an element around the article is not beside it.
+        if (doubt or element.name == "form") and element.size >= WRAPPER_SHARE * page.size and (
+                element.subject or not (page.subject or doubt & REMARKS)):
+            doubt, own = frozenset(), max(own, 0.0)
+        if element.name == "header" and above > 0:
+            own = 0.0
+        if doubt and (not support or doubt & {"comment", "comments"}) and not (own == 0.0 and element.name == "header"):
             if doubt <= TOPICS:
                 cost = TOPIC_NAME
             else:
                 own = min(own, BOILERPLATE_NAME)
         elif support and not doubt:
             own = own or CONTENT_NAME
-        if HIDDEN.search(attributes):
+        if element.hidden:
             own = BOILERPLATE_NAME
-    if parent.evidence < 0 or own < 0:
-        return min(parent.evidence, own)
-    return max(parent.evidence, own) + cost
+        element.evidence = min(above, own) if above < 0 or own < 0 else max(above, own) + cost
 
 
 def blocks(page: str) -> list[tuple[str, int, Element]]:
     """The page's blocks of text: each with the characters in links, and the element that holds it."""
-    root = here = Element("", None, 0.0)
+    root = here = Element("", None)
+    elements, n_open = [root], Counter()
     found, text, n_linked, link = [], [], 0, False
     at, end = 0, len(page)
 
@@ -94,8 +124,14 @@ def blocks(page: str) -> list[tuple[str, int, Element]]:
             said = " ".join(html.unescape("".join(text)).split())
             if said:
                 found.append((said, n_linked, here))
+                here.size += len(said)
             text, n_linked = [], 0
 
+    def leave() -> None:
+        nonlocal here
+        n_open[here.name] -= 1
+        here = here.parent
+
     while at < end:
         tag = TAG.search(page, at)
         start = tag.start() if tag else end
@@ -123,15 +159,18 @@ def blocks(page: str) -> list[tuple[str, int, Element]]:
         close()
         link = False
         if closing:
-            node = here
-            while node is not root and node.name != name:
-                node = node.parent
-            here = node.parent if node is not root else here
+            if n_open[name]:
+                while here.name != name:
+                    leave()
+                leave()
         elif name not in VOID:
             if here.name == "p" or (name in ITEMS and here.name == name):
-                here = here.parent
-            here = Element(name, here, _evidence(name, attributes, here))
+                leave()
+            here = Element(name, here, attributes)
+            n_open[name] += 1
+            elements.append(here)
     close()
+    _weigh(elements)
     return found
 
 

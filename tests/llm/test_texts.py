@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm import chat, language, main_text, neighbours, url_filter
@@ -35,6 +37,36 @@ def test_anchors_in_articles_are_no_boilerplate():
     assert main_text.main_text(page).split("\n\n") == ["Title", said, "Related work", said, "Method", said, "Discussion", said, said]
 
 
+WRAPPERS = ["div class='site has-sidebar'", "div class='layout no-sidebar'", "div class='wrapper nav-closed'", "div class='post comments-open'", "div class='css-1ad9x'",
+            "div id='n3f-ad12'", "div data-id='share-7'", "form id='aspnetForm'", "div class='layout-sidebar-right'", "div class=withComments", "section class='share-page'"]
+
+
+@pytest.mark.parametrize("heading", ["<h1>Title of it</h1>", "", "<article>"])
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_articles_in_wrappers_stay(wrapper, heading):
+    """Made up: an article alone and amid boilerplate, in elements whose names speak of boilerplate."""
+    said = [f"Paragraph {i} says something about the matter at hand, in a whole sentence of {'quite ' * i}some length." for i in range(3)]
+    article = f"{heading}<p>{said[0]}</p><p>{said[1]}</p><p>{said[2]}</p>" + "</article>" * (heading == "<article>")
+    around = f"""<nav><a href=/>Home</a></nav><{wrapper}><div class="sidebar"><div><p>Readers of this site also like our other offers, which are many.</p></div></div>
+        {article}<div id="comments"><div class="comment-body"><p>I liked it, and wrote a long remark to say so at once.</p></div>
+        <form><label>Your remark</label><p>We print what we like, and nothing else.</p></form></div></{wrapper.split()[0]}><footer><p>All rights reserved by us.</p></footer>"""
+    want = ["Title of it"] * ("h1" in heading) + said
+    for page in (f"<body><{wrapper}>{article}</{wrapper.split()[0]}></body>", f"<body>{around}</body>"):
+        assert main_text.main_text(page).split("\n\n") == want
+
+
+def test_long_discussions_go():
+    remark = "<div class=comment><p>A remark that goes on and on, as remarks do, and adds very little to the matter.</p></div>"
+    page = f"<h1>Short</h1><p>The article is short, but it is the article.</p><div id=comments>{remark * 30}</div>"
+    assert main_text.main_text(page) == "Short\n\nThe article is short, but it is the article."
+
+
+def test_stray_closing_tags_take_linear_time():
+    started = time.perf_counter()
+    main_text.main_text("<div>" * 20_000 + "</section>" * 20_000 + "<p>text</p>")
+    assert time.perf_counter() - started < 5
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(60):
