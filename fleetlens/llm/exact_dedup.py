@@ -60,9 +60,9 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each text, that of the largest id; a row without an id stays only where no other has one."""
-    rows = numbered(docs)
-    found = exact_duplicates(rows.withColumn("_id", F.struct("doc_id", "_row")), "_id", keep="largest")
-    return rows.join(found.where("not kept").select("_id._row"), "_row", "left_anti").drop("_row")
+    rows, row = numbered(docs)
+    found = exact_duplicates(rows.select(F.struct("doc_id", row).alias("id"), "text"), "id", keep="largest")
+    return rows.join(found.where("not kept").select(f"id.{row}"), row, "left_anti").drop(row)
 
 
 EXACT_DUPLICATE_GROUPS_SQL = """

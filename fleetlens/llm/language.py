@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import byte_runs
-from fleetlens.llm.tables import match, read, stored
+from fleetlens.llm.tables import match, read, stored, unused
 
 LANGUAGES = ("en", "de", "fr", "es")
 BUCKETS = 1 << 13
@@ -170,6 +170,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by all that the verdict depends on, so equal keys have equal verdicts.
     """
-    rows = docs.withColumn("_judged", F.struct("doc_id", F.sha2("text", 256).alias("digest"), "lang", "source"))
-    rejected = _of_documents(rows, "_judged").where("not accepted").select("_judged").distinct()
-    return rows.join(rejected, "_judged", "left_anti").drop("_judged")
+    judged = unused(docs, "_judged")
+    rows = docs.withColumn(judged, F.struct("doc_id", F.sha2("text", 256).alias("digest"), "lang", "source"))
+    rejected = _of_documents(rows, judged).where("not accepted").select(judged).distinct()
+    return rows.join(rejected, judged, "left_anti").drop(judged)

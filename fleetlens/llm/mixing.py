@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import match, read, stored
+from fleetlens.llm.tables import match, read, stored, unused
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 256
@@ -151,7 +151,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_to_mix(docs: DataFrame) -> DataFrame:
-    """Each document as often as the mix takes it; rows that share an id take the same number of copies."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("n_copies"))
-    joined = match(docs, copies, "doc_id")
-    return joined.where("n_copies > 0").withColumn("n_copies", F.explode(F.sequence(F.lit(1), "n_copies"))).drop("n_copies")
+    """Each document as often as the mix takes it; rows without an id are mixed one by one as well.
+
+    Rows equal in id, text and source share what the mix takes of them, as evenly as whole copies allow.
+    """
+    key, copies = unused(docs, "_key"), unused(docs, "_copies")
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text", "source"))
+    taken = mix(rows.select(F.col(key).alias("key"), "text", "source"), "key").groupBy("key").agg((F.sum("copies") / F.count("*")).alias(copies))
+    draw = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 40)) / float(1 << 40)
+    joined = rows.join(taken.withColumnRenamed("key", key), key).withColumn(copies, F.floor(F.col(copies) + draw).cast("int"))
+    return joined.where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*[F.col(f"`{c}`") for c in docs.columns])

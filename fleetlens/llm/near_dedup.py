@@ -237,9 +237,9 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of near copies, that of the smallest id; a row without an id stays only where no other has one."""
-    rows = numbered(docs)
-    found = stored(near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row"), "near_copies")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")
-    kept = found.groupBy("component_id").agg(first).select("first._row")
-    dropped = found.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").drop("_row")
+    rows, row = numbered(docs)
+    found = stored(near_duplicates(rows, row).join(rows.select(row, "doc_id"), row), "near_copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", row)).alias("first")
+    kept = found.groupBy("component_id").agg(first).select(f"first.{row}")
+    dropped = found.select(row).join(kept, row, "left_anti")
+    return rows.join(dropped, row, "left_anti").drop(row)

@@ -28,12 +28,21 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a number for each row, ``_row``.
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a number for each row, and the name of that column.
 
     The table is stored, so that every later plan sees the same numbers.
     """
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered", "zstd")
+    name = unused(df, "_row")
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered", "zstd"), name
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

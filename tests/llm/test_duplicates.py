@@ -11,7 +11,9 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import exact_dedup, line_dedup, mixing, packing
 from fleetlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 
@@ -122,6 +124,57 @@ def test_mix_keeps_words_and_limits(spark, odd_docs):
     assert repeated.columns == docs.columns
 
 
+def source_target(sizes, weights=(3, 1, 2), total=1.5, most=2.0):
+    """The share of each source, worked out one round at a time."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, found, left = {s: weights[i % 3] for i, s in enumerate(names)}, {}, total * sum(sizes.values())
+    while True:
+        open_ = [s for s in names if s not in found]
+        share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        full = [s for s in open_ if share[s] > most * sizes[s]]
+        if not full:
+            return found | share
+        for s in full:
+            found[s] = most * sizes[s]
+            left -= found[s]
+
+
+def test_targets_of_sources(spark, odd_docs):
+    sizes = Counter()
+    for _, text, source in odd_docs:
+        sizes[source] += len(WORD.findall(text or ""))
+    want = source_target(sizes)
+    for row in mixing.mix(table(spark, odd_docs)).collect():
+        assert abs(row.target - want[row.source]) < 1e-6 * (1 + want[row.source])
+
+
+def test_rows_without_ids_are_mixed_one_by_one(spark):
+    rows = [(None, f"word{i % 700} and three more", f"s{i % 2}") for i in range(1400)]
+    docs = table(spark, rows).withColumn("_key", F.lit("clash")).withColumn("_copies", F.lit(7)).withColumn("n_copies", F.lit(8))
+    got = mixing.repeat_to_mix(docs)
+    assert got.columns == docs.columns and got.where("_key = 'clash' and _copies = 7 and n_copies = 8").count() == got.count()
+    taken = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
+    assert abs(taken["s0"] - 1400) < 60 and abs(taken["s1"] - 700) < 60
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Documents with and without ids, copies, and columns named like those the stages add."""
+    said = lambda n: " ".join(f"the {x} of that house and the people were here with {x + n}" for x in range(6))
+    rows = [(i, said(i * 10), "en", "a", 1) for i in range(60)] + [(None, said(10_000 + i * 10), "en", "b", 1) for i in range(60)]
+    rows += [(1000, said(0), "en", "a", 1), (None, said(10), "en", "b", 1), (1001, "12 34 !!", "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    extra = docs.withColumns({c: F.lit(c) for c in ("_row", "_judged", "n_copies", "_copies")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        extra = stage(spark, extra, None)
+        assert set(extra.columns) == {*docs.columns, "_row", "_judged", "n_copies", "_copies"}
+    assert extra.where("_row = '_row' and _judged = '_judged' and n_copies = 'n_copies'").count() == extra.count()
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").groupBy("doc_id").count().collect()
+    found = {r.doc_id: r["count"] for r in pieces}
+    assert set(found) <= {None, *range(60), 1000} and 1001 not in found and not {0, 1000} <= set(found)
+    assert 130 < sum(found.values()) < 230 and 40 < found[None] < 130
+
+
 def test_packing_round_trip(spark, odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
