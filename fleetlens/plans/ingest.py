@@ -11,7 +11,7 @@ from fleetlens.operators import pings as P
 from fleetlens.operators.state import latest_state
 from fleetlens.session import work_path
 from fleetlens.sources import alpha, beta
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import append_missing, read_table, stored
 
 LOG_COLUMNS = ("vin", "latitude", "longitude", "time", "sequence", "obd_codes", "source", "ts")
 
@@ -85,35 +85,52 @@ def parsed_feeds(alpha_lines: DataFrame, beta_pages: DataFrame) -> DataFrame:
     return a.unionByName(bad_pages).unionByName(elems)
 
 
+def not_logged(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows that the ping log lacks: Alpha readings by their values, Beta pings by sequence.
+
+    Only the dates that ``rows`` touch are compared, and the days beside them, since a ping
+    sent again may bring a rounded time.
+    """
+    days = [r[0] for r in rows.select(F.explode(F.sequence(F.date_sub("event_date", 1), F.date_add("event_date", 1)))).distinct().collect()]
+    near = log.where(F.col("event_date").isin(days)) if days else log.limit(0)
+    of = lambda df, source: df.where(F.col("source") == source)
+    reading = ["vin", "latitude", "longitude", "time"]
+    return (of(rows, alpha.ALPHA).join(of(near, alpha.ALPHA).select(*reading), reading, "left_anti")
+            .unionByName(of(rows, beta.BETA).join(of(near, beta.BETA).select("sequence"), "sequence", "left_anti")))
+
+
 def gps_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Run the whole ingest once and write its outputs under ``out_dir``.
+    """Bring the tables under ``out_dir`` up to date with both feeds.
 
-    * ``parsed``: every input record with its parse, written once so the feeds
-      are parsed a single time and later steps restart from it, not from the
-      raw feeds;
     * ``ping_log``: typed pings partitioned by event date (never by VIN, so a
       hot VIN does not make one huge partition);
     * ``rejects``: lines, pages and elements that could not be parsed;
-    * ``vehicles``: the latest ping of every vehicle.
+    * ``vehicles``: each run's latest ping of every vehicle it logged (see ``logged_vehicles``).
+
+    Running it again, or after an interruption, adds only what the tables lack.
     """
-    paths = {k: f"{out_dir}/{k}" for k in ("parsed", "ping_log", "rejects", "vehicles")}
-    parsed_feeds(read_table(spark, tables_dir, "alpha_lines"), read_table(spark, tables_dir, "beta_pages")) \
-        .write.mode("overwrite").parquet(paths["parsed"])
-    parsed = spark.read.parquet(paths["parsed"])
+    paths = {k: f"{out_dir}/{k}" for k in ("ping_log", "rejects", "vehicles")}
+    # The feeds are parsed once; later steps restart from the result.
+    parsed = stored(parsed_feeds(read_table(spark, tables_dir, "alpha_lines"), read_table(spark, tables_dir, "beta_pages")), "parsed_feeds")
     ok = parsed.where(F.col("reason").isNull())
     alpha_ok = ok.where(F.col("source") == alpha.ALPHA)
     beta_ok = ok.where(F.col("source") == beta.BETA).withColumnRenamed("record_id", "page_id")
-    log = logged_pings(alpha_ok, beta_ok)
-    (log.withColumn("event_date", local_date("ts", "UTC"))
-     .write.mode("append").partitionBy("event_date").parquet(paths["ping_log"]))
-    parsed.where(F.col("reason").isNotNull()).select("source", "record_id", "element", "reason") \
-        .write.mode("append").parquet(paths["rejects"])
-    written = spark.read.parquet(paths["ping_log"])
-    latest = latest_state(written.withColumn("ingested_at", F.col("ts")))
-    latest.drop("ingested_at").write.mode("overwrite").parquet(paths["vehicles"])
+    rows = logged_pings(alpha_ok, beta_ok).withColumn("event_date", local_date("ts", "UTC"))
+    rows.limit(0).write.mode("ignore").parquet(paths["ping_log"])
+    new = stored(not_logged(rows, spark.read.schema(rows.schema).parquet(paths["ping_log"])), "new_pings")
+    # The log comes last: if this stops before it, the next run writes all three again.
+    append_missing(parsed.where(F.col("reason").isNotNull()).select("source", "record_id", "element", "reason"), paths["rejects"])
+    latest_state(new.withColumn("ingested_at", F.col("ts"))).drop("ingested_at").write.mode("append").parquet(paths["vehicles"])
+    new.write.mode("append").partitionBy("event_date").parquet(paths["ping_log"])
     return paths
 
 
+def logged_vehicles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest ping of every vehicle in the ping log, from what each run of the ingest saved."""
+    runs = spark.read.parquet(f"{out_dir}/vehicles")
+    return latest_state(runs.withColumn("ingested_at", event_ts("time"))).drop("ingested_at")
+
+
 def gps_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest job; returns the rows it wrote to the ping log."""
     paths = gps_ingest_job(spark, tables_dir, work_path(spark, "gps_ingest"))

@@ -17,7 +17,7 @@ from fleetlens.session import work_path
 from fleetlens.sources.areas import valid_areas
 from fleetlens.sources.cities import city_table, parse_city_lines
 from fleetlens.sources.snapshot import import_state_docs
-from fleetlens.sources.tables import append_missing, read_table
+from fleetlens.sources.tables import append_new, read_table
 
 
 def _log(spark, d):
@@ -85,8 +85,11 @@ def crash_dispatch_rows(spark, tables_dir):
 
 
 def crash_dispatch(spark, tables_dir, table_dir: str | None = None):
-    """Crash job: brings the dispatch table in ``table_dir`` (default: a new one) up to date and returns it."""
-    return append_missing(crash_dispatch_rows(spark, tables_dir), table_dir or work_path(spark, "crash_dispatch"))
+    """Crash job: brings the dispatch table in ``table_dir`` (default: a new one) up to date and returns it.
+
+    A vehicle is dispatched once for good, even if another city is nearest by now.
+    """
+    return append_new(crash_dispatch_rows(spark, tables_dir), table_dir or work_path(spark, "crash_dispatch"), "vin")
 
 
 # --- motion ----------------------------------------------------------------

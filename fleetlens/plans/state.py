@@ -157,8 +157,14 @@ def alert_log_rows(spark, tables_dir, geofence=None, crashes=None, mileage=None)
 
 
 def alert_log(spark, tables_dir, table_dir: str | None = None):
-    """Brings the alert table in ``table_dir`` (default: a new one) up to date with every monitor and returns it."""
-    return append_missing(alert_log_rows(spark, tables_dir), table_dir or work_path(spark, "alert_log"))
+    """Brings the alert table in ``table_dir`` (default: a new one) up to date with every monitor and returns it.
+
+    A vehicle's crash is logged once for good, even if another city is nearest by now.
+    """
+    path, crashes = table_dir or work_path(spark, "alert_log"), M.crash_dispatch_rows(spark, tables_dir)
+    logged = append_missing(spark.createDataFrame([], "kind string, vin string, message string"), path)
+    new = crashes.join(logged.where("kind = 'crash'").select("vin"), "vin", "left_anti")
+    return append_missing(alert_log_rows(spark, tables_dir, crashes=new), path)
 
 
 def fleet_status(spark, tables_dir):

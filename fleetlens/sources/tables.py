@@ -35,3 +35,15 @@ def append_missing(rows: DataFrame, path: str) -> DataFrame:
     table = spark.read.schema(rows.schema).parquet(path)
     rows.exceptAll(table).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the Parquet table at ``path`` lacks and return the table.
+
+    A row once written stays as it is, whatever else about it changes later.
+    """
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(path)
+    known = spark.read.schema(rows.schema).parquet(path).select(key)
+    rows.join(known, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

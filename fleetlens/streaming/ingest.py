@@ -18,6 +18,7 @@ from fleetlens.session import ship_package
 from fleetlens.sources import alpha
 from fleetlens.streaming import beta_feed
 from fleetlens.streaming.files import alpha_line_stream
+from fleetlens.streaming.tail import RANGE_BYTES, added_lines
 
 LOG_COLUMNS = ("vin", "latitude", "longitude", "time", "sequence", "obd_codes", "source", "ts")
 CHECKPOINT_INTERVAL = "10 seconds"
@@ -106,3 +107,25 @@ def start_alpha_stream(spark: SparkSession, alpha_dir: str, out_dir: str, checkp
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_INTERVAL)
     return writer.start()
+
+
+TAILED = "file_name string, position long, vin string, latitude double, longitude double, time double"
+
+
+def start_alpha_tail(spark: SparkSession, alpha_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = False,
+                     range_bytes: int = RANGE_BYTES):
+    """Stream the lines of growing Alpha files into ``pings`` and ``rejects``, each known by its file and position."""
+    lines = added_lines(spark, alpha_dir, range_bytes)
+    parsed = alpha.parse_alpha_lines(lines.select(F.struct("file_name", "position").alias("line_id"), "line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("line_id.*", "vin", "latitude", "longitude", "time", "reason").persist()
+        try:
+            batch.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{out_dir}/pings/batch={batch_id}")
+            batch.where("reason is not null").select("file_name", "position", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_INTERVAL)
+    return writer.start()

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from fleetlens.plans import state, vehicles
+import os
+
+import duckdb
+
+from fleetlens.operators.state import latest_state
+from fleetlens.plans import ingest, monitors, state, vehicles
 from fleetlens.sources.tables import append_missing, read_table
 
 
@@ -29,3 +34,37 @@ def test_maintenance_job_runs_twice(spark, tables_medium, tmp_path):
         paths = vehicles.maintenance_job(spark, lines, registry, str(tmp_path))
         counts.append([spark.read.parquet(p).count() for p in paths.values()])
     assert counts[0] == counts[1] and all(counts[0])
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_ingest_takes_in_only_what_is_new(spark, tables_odd, tmp_path):
+    early, out = str(tmp_path / "early"), str(tmp_path / "out")
+    os.makedirs(early)
+    for name, instant in (("alpha_lines", "landed_at"), ("beta_pages", "fetched_at")):
+        source = f"'{tables_odd}/{name}.parquet'"
+        duckdb.execute(f"COPY (SELECT * FROM {source} WHERE {instant} <= (SELECT quantile_disc({instant}, 0.5) FROM {source})) TO '{early}/{name}.parquet'")
+    once = rows(ingest.gps_ingest(spark, tables_odd))
+    sizes = []
+    for tables in (early, tables_odd, tables_odd):
+        paths = ingest.gps_ingest_job(spark, tables, out)
+        sizes.append([spark.read.parquet(paths[k]).count() for k in ("ping_log", "rejects")])
+    assert sizes[0] < sizes[1] == sizes[2]
+    log = spark.read.parquet(paths["ping_log"])
+    assert rows(log.select(*ingest.LOG_COLUMNS)) == once
+    assert rows(ingest.logged_vehicles(spark, out)) == rows(latest_state(log.withColumn("ingested_at", log.ts)).drop("ingested_at"))
+
+
+def test_a_vehicle_is_dispatched_once_for_good(spark, tmp_path):
+    """Made up: a crash whose nearest city changes when the city map grows."""
+    ping = ("v", 10.0, 10.0, 5.0, 0, ["B0001"], "beta", "2026-03-02 12:00:00")
+    schema = "vin string, latitude double, longitude double, time double, sequence long, obd_codes array<string>, source string, ingested_at string"
+    log = spark.createDataFrame([ping], schema)
+    log.withColumn("ingested_at", log.ingested_at.cast("timestamp")).write.parquet(f"{tmp_path}/ping_log.parquet")
+    found = []
+    for line in ("Far,12 0 0,12 0 0", "Near,10 0 0,10 0 0"):
+        spark.createDataFrame([(len(found), line)], "line_no int, line string").write.mode("append").parquet(f"{tmp_path}/city_lines.parquet")
+        found.append(rows(monitors.crash_dispatch(spark, str(tmp_path), f"{tmp_path}/dispatched")))
+    assert len(found[0]) == 1 and found[0] == found[1] and "Far" in found[0][0]

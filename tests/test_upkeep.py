@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import console
 from fleetlens.plans import monitors, state, upkeep
+from fleetlens.schemas import PING_LOG
 from fleetlens.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -89,3 +91,58 @@ def test_a_crash_is_dispatched_once_and_an_exit_lasts(spark, tmp_path):
         upkeep.run_day(str(tmp_path), day, start, log, console.parse_commands(lines), towns)
     row = upkeep.saved_vehicles(spark, str(tmp_path), start).collect()
     assert [(r.status, r.note, r.time, r.updated_on) for r in row] == [("", "help dispatched from Town", 20.0, d2.date())]
+
+
+def _part(tables, folder, hours):
+    """A copy of the tables with what had arrived some hours before the last day of pings."""
+    os.makedirs(folder)
+    for name in ("vehicle_snapshot", "city_lines"):
+        os.symlink(f"{tables}/{name}.parquet", f"{folder}/{name}.parquet")
+    con = duckdb.connect()
+    last = f"(SELECT date_trunc('day', max(ingested_at)) - INTERVAL {hours} HOUR FROM '{tables}/ping_log.parquet')"
+    for name, instant in (("ping_log", "ingested_at"), ("operator_commands", "issued_at")):
+        con.execute(f"COPY (SELECT * FROM '{tables}/{name}.parquet' WHERE {instant} < {last}) TO '{folder}/{name}.parquet'")
+    return folder
+
+
+def test_runs_within_a_day_equal_one_run(spark, tables_odd, tmp_path):
+    rows = lambda df: sorted(map(str, df.collect()))
+    once = rows(upkeep.vehicle_state_upkeep(spark, tables_odd))
+    table = str(tmp_path / "table")
+    early = rows(upkeep.keep_vehicle_state(spark, _part(tables_odd, str(tmp_path / "early"), 33), table))
+    assert early != once
+    assert rows(upkeep.keep_vehicle_state(spark, tables_odd, table)) == once
+    runs = len(upkeep.journal(spark, table))
+    assert rows(upkeep.keep_vehicle_state(spark, tables_odd, table)) == once and len(upkeep.journal(spark, table)) == runs
+
+
+def test_changes_lead_from_the_first_to_the_last_state(spark, tables_odd):
+    values = list(upkeep.VALUES)
+    state_ = {r.vin: [r[c] for c in values] for r in state.state_json_import(spark, tables_odd).collect()}
+    changes = upkeep.vehicle_change_feed(spark, tables_odd).join(
+        read_table(spark, tables_odd, "operator_commands").select("command_id", "issued_at"), "command_id", "left").collect()
+    step = {"position": 0, "crash": 1, "select": 2, "deselect": 2}
+    for r in sorted(changes, key=lambda r: (r.run_date, step[r.writer], str(r.issued_at), r.command_id or 0)):
+        old, new = [r[f"old_{c}"] for c in values], [r[c] for c in values]
+        assert (r.op == "ADDED") == (r.vin not in state_) and old == state_.get(r.vin, [None] * 6)
+        assert old != new or r.op == "ADDED"
+        state_[r.vin] = new
+    assert {r.writer for r in changes} >= {"position", "select"}
+    last = upkeep.vehicle_state_upkeep(spark, tables_odd).collect()
+    assert state_ == {r.vin: [r[c] for c in values] for r in last}
+
+
+def test_changes_of_every_writer(spark, tmp_path):
+    """Made up: a new vehicle crashes, is selected twice and deselected."""
+    noon = dt.datetime(2026, 3, 2, 12)
+    log = spark.createDataFrame([("v", 1.0, 1.0, 10.0, 0, ["B0001"], "beta", noon)], PING_LOG)
+    lines = spark.createDataFrame([(i, noon, "a", f"{verb} vin = 'v'") for i, verb in enumerate(("select", "select", "deselect", "query"))],
+                                  "command_id long, issued_at timestamp, console string, line string")
+    towns = spark.createDataFrame([("Town", 1.0, 1.0)], "name string, latitude double, longitude double")
+    start = spark.createDataFrame([], "vin string, latitude double, longitude double, time double, sequence long, obd_codes array<string>, status string, note string")
+    upkeep.run_day(str(tmp_path), (noon.date() - upkeep.EPOCH).days, start, log, console.parse_commands(lines), towns)
+    changes = spark.read.schema(upkeep.CHANGES).parquet(f"{tmp_path}/changes/*").collect()
+    note = "help dispatched from Town"
+    assert sorted((r.writer, r.command_id, r.op, r.old_time, r.time, r.old_status, r.status, r.old_note, r.note) for r in changes) == [
+        ("crash", None, "UPDATED", 10.0, 10.0, None, "CRASHED", None, note), ("deselect", 2, "UPDATED", 10.0, 10.0, "SELECTED", "", note, note),
+        ("position", None, "ADDED", None, 10.0, None, None, None, None), ("select", 0, "UPDATED", 10.0, 10.0, "CRASHED", "SELECTED", note, note)]
