@@ -143,7 +143,7 @@ def event_time_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, tables as views) ---------------------------------
 
-_ALPHA_PARSE = f"""
+ALPHA_PARSE_CTES = f"""
 alpha_split AS (
   SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM alpha_lines WHERE line IS NOT NULL),
 alpha_typed AS (
@@ -156,7 +156,7 @@ alpha_ok AS (
   FROM alpha_typed
   WHERE n = 4 AND vin <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL AND time IS NOT NULL)"""
 
-_BETA_PARSE = f"""
+BETA_PARSE_CTES = f"""
 beta_used AS (
   SELECT page_id, body FROM beta_pages
   WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
@@ -181,13 +181,13 @@ beta_first AS (
     SELECT sequence, min_by(struct_pack(vin, latitude, longitude, time, obd_codes, page_id), (page_id, element)) AS b
     FROM beta_ok GROUP BY sequence))"""
 
-ALPHA_CSV_INGEST_SQL = f"WITH {_ALPHA_PARSE} SELECT * FROM alpha_ok"
+ALPHA_CSV_INGEST_SQL = f"WITH {ALPHA_PARSE_CTES} SELECT * FROM alpha_ok"
 
-BETA_JSON_INGEST_SQL = f"WITH {_BETA_PARSE} SELECT page_id, element, vin, latitude, longitude, time, sequence, obd_codes FROM beta_ok"
+BETA_JSON_INGEST_SQL = f"WITH {BETA_PARSE_CTES} SELECT page_id, element, vin, latitude, longitude, time, sequence, obd_codes FROM beta_ok"
 
-BETA_CURSOR_FEED_SQL = f"WITH {_BETA_PARSE} SELECT * FROM beta_first"
+BETA_CURSOR_FEED_SQL = f"WITH {BETA_PARSE_CTES} SELECT * FROM beta_first"
 
-INGEST_REJECTS_SQL = f"""WITH {_ALPHA_PARSE}, {_BETA_PARSE}
+INGEST_REJECTS_SQL = f"""WITH {ALPHA_PARSE_CTES}, {BETA_PARSE_CTES}
 SELECT 'alpha' AS source, line_id AS record_id, CAST(NULL AS INTEGER) AS element FROM alpha_lines
   WHERE line_id NOT IN (SELECT line_id FROM alpha_ok)
 UNION ALL
@@ -196,12 +196,12 @@ UNION ALL
 SELECT 'beta', page_id, CAST(element AS INTEGER) FROM beta_elems
   WHERE (page_id, CAST(element AS INTEGER)) NOT IN (SELECT (page_id, element) FROM beta_ok)"""
 
-PING_UNION_SQL = f"""WITH {_ALPHA_PARSE}, {_BETA_PARSE}
+PING_UNION_SQL = f"""WITH {ALPHA_PARSE_CTES}, {BETA_PARSE_CTES}
 SELECT source, vin, latitude, longitude, time, sequence, obd_codes FROM alpha_ok
 UNION ALL
 SELECT 'beta', vin, latitude, longitude, time, sequence, obd_codes FROM beta_ok"""
 
-GPS_INGEST_SQL = f"""WITH {_ALPHA_PARSE}, {_BETA_PARSE}, rows AS (
+GPS_INGEST_SQL = f"""WITH {ALPHA_PARSE_CTES}, {BETA_PARSE_CTES}, rows AS (
   SELECT DISTINCT vin, latitude, longitude, time, CAST(0 AS BIGINT) AS sequence, CAST(NULL AS VARCHAR[]) AS obd_codes,
          'alpha' AS source FROM alpha_ok
   UNION ALL

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ordering import PING_ORDER
+from fleetlens.operators.coverage import receipts, runs_of_equal_receipt
 from fleetlens.operators.geofence import area_visits, busiest_instant
-from fleetlens.operators.pings import arrival_watermarks, resent_ping_groups
+from fleetlens.operators.motion import SLIDE_SECONDS
+from fleetlens.operators.panes import panes, window_speeds
+from fleetlens.operators.pings import arrival_watermarks, distinct_fixes, resent_ping_groups
 from fleetlens.operators.spatial import nearest_city
+from fleetlens.operators.status import SPEED_LIMIT_MS
 from fleetlens.operators.trips import TRIP_GAP_SECONDS, trips
 from fleetlens.plans import _sql
+from fleetlens.plans.ingest import BETA_PARSE_CTES, beta_json_ingest
 from fleetlens.plans.monitors import area_transitions, areas, cities, leg_distances
 from fleetlens.plans.vehicles import NOTICE_CTES, maintenance_alert_rows, notice_file_load
 from fleetlens.sources.tables import read_table, stored
@@ -88,6 +93,35 @@ def area_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("area", "visits", "vehicles", "seconds", "peak", "peak_time"))
 
 
+def speeding_report(spark: SparkSession, tables_dir: str, ceiling: float = 100.0) -> DataFrame:
+    """Each incident of a vehicle over the speed limit: when, how fast, near which city, and what vehicle.
+
+    An incident is a run of speed windows over the limit without a break.  Speeds above
+    ``ceiling``, in metres per second, come from false fixes and are none.
+    """
+    fixes = distinct_fixes(read_table(spark, tables_dir, "ping_log")).withColumn("watermark", F.lit(float("-inf")))
+    speeds = window_speeds(panes(fixes), float("-inf"), float("inf"))
+    fast = speeds.where((F.col("speed") > SPEED_LIMIT_MS) & (F.col("speed") <= ceiling))
+    # A vehicle has one window in each slide, however many pings.
+    nth = F.row_number().over(Window.partitionBy("vin").orderBy("window_end"))
+    incidents = (fast.withColumn("run", F.unix_seconds("window_end") - nth * SLIDE_SECONDS).groupBy("vin", "run")
+                 .agg(F.min("window_end").alias("first_window_end"), F.max("window_end").alias("last_window_end"), F.count("*").alias("windows"),
+                      F.max("speed").alias("top_speed"), F.min_by("last", "window_end").alias("place")))
+    placed = incidents.select("*", F.col("place.latitude").alias("latitude"), F.col("place.longitude").alias("longitude")).drop("run", "place")
+    registry = read_table(spark, tables_dir, "vehicle_registry").select("vin", "year", "make", "model")
+    return nearest_city(placed, cities(spark, tables_dir)).drop("distance_m").join(registry, "vin", "left")
+
+
+def beta_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sequences of the Beta feed never arrived, arrived once or again and again, and when they were asked for."""
+    pages = read_table(spark, tables_dir, "beta_pages")
+    since = F.col("since")
+    asked = pages.select((since + 1).alias("first"), (since + F.col("page_limit")).alias("last"), F.col("fetched_at").alias("at"))
+    received = beta_json_ingest(spark, tables_dir).select(F.col("page_id").alias("page"), F.col("sequence").alias("number"))
+    runs = runs_of_equal_receipt(stored(receipts(asked, received), "receipts"))
+    return runs.select(F.col("first").alias("first_sequence"), F.col("last").alias("last_sequence"), "pages", "first_asked", "last_asked")
+
+
 # --- reference SQL (DuckDB, tables as views) ---------------------------------
 
 FEED_HEALTH_REPORT_SQL = f"""WITH {_sql.arrival_marks()},
@@ -151,3 +185,30 @@ busiest AS (SELECT area, inside, instant FROM instants QUALIFY row_number() OVER
 SELECT a.name AS area, coalesce(visits, 0) AS visits, coalesce(vehicles, 0) AS vehicles, coalesce(seconds, 0) AS seconds,
        coalesce(inside, 0) AS peak, instant AS peak_time
 FROM areas a LEFT JOIN totals t ON a.name = t.area LEFT JOIN busiest b ON a.name = b.area"""
+
+BETA_GAP_REPORT_SQL = f"""WITH {BETA_PARSE_CTES},
+received AS (SELECT sequence AS n, count(DISTINCT page_id) AS pages FROM beta_ok GROUP BY sequence),
+asked AS (
+  SELECT n, min(fetched_at) AS first_asked, max(fetched_at) AS last_asked
+  FROM (SELECT unnest(range(since + 1, since + page_limit + 1)) AS n, fetched_at FROM beta_pages) GROUP BY n),
+covered AS (
+  SELECT coalesce(r.n, a.n) AS n, coalesce(pages, 0) AS pages, first_asked, last_asked
+  FROM received r FULL JOIN asked a ON r.n = a.n WHERE coalesce(r.n, a.n) <= (SELECT max(n) FROM received)),
+islands AS (SELECT *, n - row_number() OVER (PARTITION BY pages ORDER BY n) AS island FROM covered)
+SELECT min(n) AS first_sequence, max(n) AS last_sequence, pages, min(first_asked) AS first_asked, max(last_asked) AS last_asked
+FROM islands GROUP BY pages, island"""
+
+SPEEDING_REPORT_SQL = f"""WITH {_sql.CITIES}, {_sql.window_speed(_sql.fixes())},
+fast AS (
+  SELECT s.*, a.l, epoch(window_end) - 15 * row_number() OVER (PARTITION BY s.vin ORDER BY window_end) AS run
+  FROM speeds s JOIN speed_agg a ON s.vin = a.vin AND s.window_start = make_timestamp(CAST(a.ws_us AS BIGINT))
+  WHERE speed > 33.528 AND speed <= 100),
+incidents AS (
+  SELECT vin, min(window_end) AS first_window_end, max(window_end) AS last_window_end, count(*) AS windows,
+         max(speed) AS top_speed, arg_min(l, window_end) AS l FROM fast GROUP BY vin, run),
+near AS (
+  SELECT i.vin, first_window_end, min({{'d': {_sql.hav("i.l.la", "i.l.lo", "c.latitude", "c.longitude")}, 'n': c.name}}) AS b
+  FROM incidents i, cities c GROUP BY ALL)
+SELECT i.vin, i.first_window_end, last_window_end, windows, top_speed, l.la AS latitude, l.lo AS longitude, b.n AS city, year, make, model
+FROM incidents i LEFT JOIN near n ON i.vin = n.vin AND i.first_window_end = n.first_window_end
+LEFT JOIN vehicle_registry r ON r.vin = i.vin"""

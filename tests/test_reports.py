@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from fleetlens.operators.coverage import runs_of_equal_receipt
 from fleetlens.operators.geofence import busiest_instant
 from fleetlens.operators.trips import trips
 from fleetlens.plans import reports
@@ -16,7 +17,9 @@ from tests.compare import assert_same_rows
 @pytest.mark.parametrize("query, sql", [(reports.feed_health_report, reports.FEED_HEALTH_REPORT_SQL),
                                         (reports.maintenance_report, reports.MAINTENANCE_REPORT_SQL),
                                         (reports.trip_log, reports.TRIP_LOG_SQL),
-                                        (reports.area_usage_report, reports.AREA_USAGE_REPORT_SQL)])
+                                        (reports.area_usage_report, reports.AREA_USAGE_REPORT_SQL),
+                                        (reports.speeding_report, reports.SPEEDING_REPORT_SQL),
+                                        (reports.beta_gap_report, reports.BETA_GAP_REPORT_SQL)])
 def test_report_equals_reference_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(query(spark, tables), tables, sql)
@@ -50,3 +53,11 @@ def test_busiest_instant_ties_and_touching_visits(spark):
     for width in (1.0, 3600.0):
         got = {r.area: (r.peak, r.peak_time) for r in busiest_instant(visits, width).collect()}
         assert got == {"a": (1, 0.0), "b": (2, 4.0)}
+
+
+def test_runs_do_not_depend_on_buckets(spark):
+    rows = [(n, n // 7 % 3, None, None) for n in range(-20, 200) if n % 31]
+    numbers = spark.createDataFrame(rows, "number long, pages long, first_asked timestamp, last_asked timestamp")
+    found = [sorted((r.first, r.last, r.pages) for r in runs_of_equal_receipt(numbers, width).collect()) for width in (1, 5, 7, 1000)]
+    assert found[0] == found[1] == found[2] == found[3]
+    assert sorted(n for first, last, _ in found[0] for n in range(first, last + 1)) == [n for n, *_ in rows]
