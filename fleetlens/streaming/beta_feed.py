@@ -9,17 +9,16 @@ for the head of the feed with one-ping polls.  Offsets are saved in the query
 checkpoint, so a restart resumes at the saved cursor, and a failed fetch fails
 the task, which Spark retries at the same cursor.
 
-Where pings come from: ``url`` polls the feed's HTTP endpoint; ``store`` serves
-them by cursor from a Parquet dump of the feed (a backfill or a replay), and
-``fetcher`` names any other function by import path (``module:function``).
+Pings come from the feed's HTTP endpoint (``url``), or from any other function that
+``register`` is given.  An answer may repeat pings; the first copy of each counts.
 """
 
 from __future__ import annotations
 
-import importlib
 import json
 import time
 import urllib.request
+from collections.abc import Callable
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -44,40 +43,14 @@ def http_fetch(since: int, limit: int, options: dict) -> list[dict]:
     return pings
 
 
-_STORES: dict = {}
-
-
-def store_fetch(since: int, limit: int, options: dict) -> list[dict]:
-    """One poll answered from a Parquet dump of the feed (``store``), optionally capped at ``head``."""
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
-    path = options["store"]
-    if path not in _STORES:
-        _STORES[path] = pq.read_table(path.removeprefix("file:")).sort_by("sequence")
-    table = _STORES[path]
-    mask = pc.greater(table["sequence"], since)
-    if options.get("head"):
-        mask = pc.and_(mask, pc.less_equal(table["sequence"], int(options["head"])))
-    return table.filter(mask).slice(0, limit).to_pylist()
-
-
-def load_fetcher(options: dict):
-    spec = options.get("fetcher")
-    if not spec:
-        return store_fetch if options.get("store") else http_fetch
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)
-
-
 class FeedPage(InputPartition):
     def __init__(self, since: int, until: int):
         self.since, self.until = since, until
 
 
 class BetaFeedReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
-        self.options = dict(options)
+    def __init__(self, options: dict, fetch: Callable[[int, int, dict], list[dict]]):
+        self.options, self.fetch = dict(options), fetch
         self.page_limit = int(self.options.get("page_limit", PAGE_LIMIT))
         self.max_pages = int(self.options.get("max_pages_per_batch", str(PAGES_PER_BATCH)))
         self.min_interval = float(self.options.get("min_poll_interval", MIN_POLL_INTERVAL_S))
@@ -90,7 +63,7 @@ class BetaFeedReader(DataSourceStreamReader):
         if wait > 0:
             time.sleep(wait)
         self._last_poll = time.monotonic()
-        return load_fetcher(self.options)(since, limit, self.options)
+        return self.fetch(since, limit, self.options)
 
     def _exists_after(self, since: int) -> bool:
         return len(self._fetch(since, 1)) > 0
@@ -143,14 +116,17 @@ class BetaFeedReader(DataSourceStreamReader):
         return [FeedPage(p, min(p + self.page_limit, e)) for p in range(s, e, self.page_limit)]
 
     def read(self, partition: FeedPage):
-        fetch = load_fetcher(self.options)
-        limit = partition.until - partition.since
-        for ping in fetch(partition.since, limit, self.options):
-            seq = int(ping["sequence"])
-            if partition.since < seq <= partition.until:
-                codes = ping.get("obd_codes")
-                yield (seq, ping.get("vin"), _num(ping.get("latitude")), _num(ping.get("longitude")),
-                       _num(ping.get("time")), list(codes) if codes is not None else None)
+        since = partition.since
+        while since < partition.until:
+            before = since
+            for ping in self.fetch(since, partition.until - since, self.options):
+                seq = int(ping["sequence"])
+                if since < seq <= partition.until:
+                    since, codes = seq, ping.get("obd_codes")
+                    yield (seq, ping.get("vin"), _num(ping.get("latitude")), _num(ping.get("longitude")),
+                           _num(ping.get("time")), list(codes) if codes is not None else None)
+            if since == before:  # the feed has no more up to here
+                break
 
     def commit(self, end: dict) -> None:
         pass
@@ -163,11 +139,12 @@ def _num(v):
 class BetaFeedSource(DataSource):
     """``spark.readStream.format("beta_feed")``: the Beta feed by sequence cursor.
 
-    Options: ``url`` (HTTP endpoint), ``store`` (Parquet dump) or ``fetcher`` (``module:function``),
-    ``page_limit`` (200), ``max_pages_per_batch`` (5), ``min_poll_interval``
+    Options: ``url`` (HTTP endpoint), ``page_limit`` (200), ``max_pages_per_batch`` (5), ``min_poll_interval``
     (2 seconds between polls), ``start_cursor`` (-1, so sequence 0 is read).
     """
 
+    fetch = staticmethod(http_fetch)
+
     @classmethod
     def name(cls) -> str:
         return "beta_feed"
@@ -176,19 +153,17 @@ class BetaFeedSource(DataSource):
         return FEED_SCHEMA
 
     def streamReader(self, schema):
-        return BetaFeedReader(self.options)
+        return BetaFeedReader(self.options, self.fetch)
 
 
-def register(spark) -> None:
-    """Register the ``beta_feed`` format; the package is shipped to the workers that run the reader."""
+def register(spark, fetch: Callable[[int, int, dict], list[dict]] = http_fetch) -> None:
+    """Register the ``beta_feed`` format; ``fetch(since, limit, options)`` polls the feed."""
     import sys
 
     from pyspark import cloudpickle
 
-    from fleetlens.session import ship_package
-
-    ship_package(spark)
-    # The reader runs in Python processes that may not import this package;
-    # send this module's code with the pickled source instead of a reference.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(BetaFeedSource)
+    # The reader runs in Python processes that may not import this package or that of
+    # ``fetch``; send their code with the pickled source instead of a reference.
+    for module in {__name__, fetch.__module__}:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+    spark.dataSource.register(type("PolledFeed", (BetaFeedSource,), {"fetch": staticmethod(fetch)}))

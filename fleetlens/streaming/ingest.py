@@ -31,9 +31,10 @@ def _parse_keyed(keyed: DataFrame) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, alpha_dir: str, beta_options: dict[str, str],
-                max_files_per_trigger: int = 100) -> DataFrame:
+                max_files_per_trigger: int = 100, fetch=beta_feed.http_fetch) -> DataFrame:
     """Both feeds as one stream of ``record_key, reason`` plus ping columns and source."""
-    beta_feed.register(spark)
+    ship_package(spark)
+    beta_feed.register(spark, fetch)
     a = _parse_keyed(alpha_line_stream(spark, alpha_dir, max_files_per_trigger).select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("_key"), "line"))
     a_ok = (a.where(F.col("reason").isNull())
@@ -68,13 +69,14 @@ def write_batch(out_dir: str):
 
 
 def start_ingest(spark: SparkSession, alpha_dir: str, beta_options: dict[str, str], out_dir: str,
-                 checkpoint_dir: str, available_now: bool = False, max_files_per_trigger: int = 100):
-    """Start the ingest stream; returns the ``StreamingQuery``.
+                 checkpoint_dir: str, available_now: bool = False, max_files_per_trigger: int = 100,
+                 fetch=beta_feed.http_fetch):
+    """Start the ingest stream; returns the ``StreamingQuery``.  ``fetch`` polls the Beta feed.
 
     With ``available_now`` the query processes what is available and stops;
     otherwise it runs with a trigger every ``CHECKPOINT_INTERVAL``.
     """
-    stream = feed_stream(spark, alpha_dir, beta_options, max_files_per_trigger)
+    stream = feed_stream(spark, alpha_dir, beta_options, max_files_per_trigger, fetch)
     writer = stream.writeStream.foreachBatch(write_batch(out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_INTERVAL)
     return writer.start()

@@ -1,27 +1,31 @@
 """The Beta cursor source reads every ping once across restarts, in small pages.
 
-The pings are made up for the test and served from a Parquet dump of the feed;
-the feed's visible head grows between runs, as a live feed would.
+The pings are made up for the test and served from a file, some of them twice; the
+feed's visible head grows between runs, as a live feed would.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import json
 
 from fleetlens.streaming import beta_feed
 
 
+def fetch(since, limit, options):
+    with open(options["file"]) as file:
+        return [ping for ping in json.load(file) if since < ping["sequence"] <= int(options["head"])][:limit]
+
+
 def test_cursor_reads_each_ping_once_across_restarts(spark, tmp_path):
     first = 5_000_000_000
     rows = [{"sequence": first + i, "vin": f"B{i % 3}", "latitude": 35.0 + i / 100, "longitude": -80.0,
              "time": 1773014400.0 + 30 * i, "obd_codes": [] if i % 2 else None} for i in range(40)]
-    store = str(tmp_path / "store.parquet")
-    pq.write_table(pa.Table.from_pylist(rows), store)
-    beta_feed.register(spark)
+    repeated = [copy for i, row in enumerate(rows) for copy in [row, *[row | {"vin": "repeat"}] * (i % 4)]]
+    (tmp_path / "feed.json").write_text(json.dumps(repeated))
+    beta_feed.register(spark, fetch)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for head in (first + 16, first + 39):
-        opts = {"store": store, "head": str(head), "page_limit": "3", "max_pages_per_batch": "2",
+        opts = {"file": str(tmp_path / "feed.json"), "head": str(head), "page_limit": "3", "max_pages_per_batch": "2",
                 "min_poll_interval": "0"}
         q = (spark.readStream.format("beta_feed").options(**opts).load().writeStream.format("parquet")
              .option("path", out).option("checkpointLocation", ckpt).trigger(processingTime="0 seconds").start())
