@@ -1,4 +1,4 @@
-"""Reports over the ping log: feed health, vehicles that need maintenance, trips and the use of areas."""
+"""Reports over the ping log: feed health, maintenance, trips, areas, speeding, help for crashes and vehicles by city."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ordering import PING_ORDER
+from fleetlens.operators.balance import city_balance, last_fix_of_days
 from fleetlens.operators.coverage import receipts, runs_of_equal_receipt
+from fleetlens.operators.crash import first_crash_per_vehicle
 from fleetlens.operators.geofence import area_visits, busiest_instant
 from fleetlens.operators.motion import SLIDE_SECONDS
 from fleetlens.operators.panes import panes, window_speeds
 from fleetlens.operators.pings import arrival_watermarks, distinct_fixes, resent_ping_groups
+from fleetlens.operators.responders import nearest_responders
 from fleetlens.operators.spatial import nearest_city
 from fleetlens.operators.status import SPEED_LIMIT_MS
 from fleetlens.operators.trips import TRIP_GAP_SECONDS, trips
@@ -122,6 +125,23 @@ def beta_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.select(F.col("first").alias("first_sequence"), F.col("last").alias("last_sequence"), "pages", "first_asked", "last_asked")
 
 
+def _registered_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    registered = read_table(spark, tables_dir, "vehicle_registry").select("vin")
+    return read_table(spark, tables_dir, "ping_log").join(registered, "vin", "left_semi")
+
+
+def crash_responders(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For each crashed vehicle of the fleet, the ``k`` others that were nearest when it crashed."""
+    log = _registered_log(spark, tables_dir)
+    return nearest_responders(first_crash_per_vehicle(log, CRASH_CODE), distinct_fixes(log), k)
+
+
+def city_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vehicles of the fleet each city gained, lost and held, by where they ended their days."""
+    fixes = _registered_log(spark, tables_dir).where("latitude is not null and longitude is not null")
+    return city_balance(nearest_city(last_fix_of_days(fixes), cities(spark, tables_dir)).select("vin", "day", "city"))
+
+
 # --- reference SQL (DuckDB, tables as views) ---------------------------------
 
 FEED_HEALTH_REPORT_SQL = f"""WITH {_sql.arrival_marks()},
@@ -212,3 +232,34 @@ near AS (
 SELECT i.vin, i.first_window_end, last_window_end, windows, top_speed, l.la AS latitude, l.lo AS longitude, b.n AS city, year, make, model
 FROM incidents i LEFT JOIN near n ON i.vin = n.vin AND i.first_window_end = n.first_window_end
 LEFT JOIN vehicle_registry r ON r.vin = i.vin"""
+
+REGISTERED_FIXES = f"SELECT * FROM ({_sql.fixes()}) WHERE vin IN (SELECT vin FROM vehicle_registry)"
+
+CRASH_RESPONDERS_SQL = f"""WITH fixes AS ({REGISTERED_FIXES}),
+crashes AS (
+  SELECT vin, min({{'t': time, 's': sequence, 'la': latitude, 'lo': longitude}}) AS p FROM ping_log
+  WHERE list_contains(obd_codes, 'B0001') AND latitude IS NOT NULL AND longitude IS NOT NULL AND vin IN (SELECT vin FROM vehicle_registry)
+  GROUP BY vin),
+seen AS (
+  SELECT c.vin, c.p, f.vin AS responder, max({{'t': f.time, 's': f.sequence, 'la': f.latitude, 'lo': f.longitude}}) AS l
+  FROM crashes c JOIN fixes f ON f.vin <> c.vin AND f.time <= c.p.t
+  WHERE NOT EXISTS (SELECT 1 FROM crashes o WHERE o.vin = f.vin AND o.p.t <= c.p.t)
+  GROUP BY ALL),
+measured AS (SELECT vin, responder, l.t AS last_seen, {_sql.hav("p.la", "p.lo", "l.la", "l.lo")} AS distance_m FROM seen),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vin ORDER BY distance_m, responder) AS rank FROM measured)
+SELECT c.vin, c.p.t AS crash_time, rank, responder, last_seen, distance_m
+FROM crashes c LEFT JOIN (SELECT * FROM ranked WHERE rank <= 3) r ON r.vin = c.vin"""
+
+CITY_BALANCE_REPORT_SQL = f"""WITH {_sql.CITIES},
+nights AS (
+  SELECT vin, {_sql.local_day("time")} AS day, max({{'t': time, 's': sequence, 'la': latitude, 'lo': longitude}}) AS l
+  FROM ({REGISTERED_FIXES}) GROUP BY ALL),
+placed AS (
+  SELECT n.vin, n.day, min({{'d': {_sql.hav("n.l.la", "n.l.lo", "c.latitude", "c.longitude")}, 'n': c.name}}).n AS city
+  FROM nights n CROSS JOIN cities c GROUP BY ALL),
+moves AS (
+  SELECT * FROM (SELECT *, lag(city) OVER (PARTITION BY vin ORDER BY day) AS old_city FROM placed) WHERE city IS DISTINCT FROM old_city),
+counted AS (
+  SELECT city, day, sum(came) AS arrived, sum(1 - came) AS departed
+  FROM (SELECT city, day, 1 AS came FROM moves UNION ALL SELECT old_city, day, 0 FROM moves WHERE old_city IS NOT NULL) GROUP BY ALL)
+SELECT *, sum(arrived - departed) OVER (PARTITION BY city ORDER BY day) AS held FROM counted"""

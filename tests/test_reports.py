@@ -19,7 +19,9 @@ from tests.compare import assert_same_rows
                                         (reports.trip_log, reports.TRIP_LOG_SQL),
                                         (reports.area_usage_report, reports.AREA_USAGE_REPORT_SQL),
                                         (reports.speeding_report, reports.SPEEDING_REPORT_SQL),
-                                        (reports.beta_gap_report, reports.BETA_GAP_REPORT_SQL)])
+                                        (reports.beta_gap_report, reports.BETA_GAP_REPORT_SQL),
+                                        (reports.crash_responders, reports.CRASH_RESPONDERS_SQL),
+                                        (reports.city_balance_report, reports.CITY_BALANCE_REPORT_SQL)])
 def test_report_equals_reference_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(query(spark, tables), tables, sql)
