@@ -1,21 +1,25 @@
-"""Exact duplicates by merging runs of text digests in a tree.
-
-Each partition first reduces its own rows to a run with one entry for each digest.
-Runs then merge in rounds: lane ``i`` takes in the runs of the next ``FAN_IN - 1``
-lanes, as in a binomial tree, keeping the ids that survive and adding up the copies.
-A text that fills a third of the corpus is thus one entry of each run before any of
-it moves.  Digests are spread over tasks in every round, so no task holds a whole run.
+"""Exact duplicates by merging sorted runs of text digests in a tree.
+
+Each partition first reduces its own rows to a run: one entry for each digest, in the
+order of digests.  Runs then merge in rounds.  In each, a lane takes in the runs of its
+next neighbours; equal digests come to lie side by side, and the entry of the smallest id
+stays for all of them.  A text that fills a third of the corpus is thus one entry of each
+run before any of it moves, and no merge meets more of its entries than it has lanes.  A
+run is spread over tasks by digest, so no task holds a whole one, and each round's runs
+are stored, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import numbered, read, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-FAN_IN = 16
+# Lanes whose runs merge into one in each round.
+FAN_IN = 4
+TEXT = ["digest", "n_bytes"]
 
 
 def folded(text: Column) -> Column:
@@ -23,17 +27,25 @@ def folded(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
+def _merge(runs: DataFrame) -> DataFrame:
+    """One round: the runs of ``FAN_IN`` lanes become one, in order, with one entry for each text."""
+    in_order = Window.partitionBy("lane", *TEXT).orderBy(F.col("smallest").asc_nulls_last())
+    equals = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    side_by_side = runs.withColumn("lane", F.floor(F.col("lane") / FAN_IN)).select(
+        "lane", *TEXT, "smallest", F.max("largest").over(equals).alias("largest"), F.sum("group_size").over(equals).alias("group_size"),
+        F.row_number().over(in_order).alias("place"))
+    return side_by_side.where("place = 1").drop("place")
+
+
 def merged_runs(digests: DataFrame) -> DataFrame:
     """``digest, n_bytes, smallest, largest, group_size`` for each text, from rows of digests."""
-    key = ["digest", "n_bytes"]
-    runs = (digests.withColumn("lane", F.spark_partition_id()).groupBy("lane", *key)
+    runs = (digests.withColumn("lane", F.spark_partition_id().cast("long")).groupBy("lane", *TEXT)
             .agg(F.min("id").alias("smallest"), F.max("id").alias("largest"), F.count("*").alias("group_size")))
-    runs = stored(runs, "runs")
+    runs = stored(runs.sortWithinPartitions("lane", *TEXT), "runs")
     lanes = (runs.agg(F.max("lane")).first()[0] or 0) + 1
     while lanes > 1:
         lanes = -(-lanes // FAN_IN)
-        runs = (runs.withColumn("lane", F.floor(F.col("lane") / FAN_IN)).groupBy("lane", *key)
-                .agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.sum("group_size").alias("group_size")))
+        runs = stored(_merge(runs), "runs")
     return runs.drop("lane")
 
 

@@ -81,6 +81,21 @@ def test_exact_duplicates(spark, odd_docs):
     assert got[209].group_size == 3 and got[209].kept
 
 
+def test_runs_of_many_lanes_merge_into_one(spark):
+    """Made up: one text in every lane, some in a few, one without ids, over several rounds of merging."""
+    rows = [(i, f"{i % 97:064x}" if i % 3 else "0" * 64, 5) for i in range(1000)] + [(None, "f" * 64, 5)] * 9 + [(7, "0" * 64, 6)]
+    digests = spark.createDataFrame(rows, "id long, digest string, n_bytes int").repartition(21)
+    want = {}
+    for i, digest, n in rows:
+        want.setdefault((digest, n), []).append(i)
+    got = exact_dedup.merged_runs(digests).collect()
+    assert len(got) == len(want)
+    for r in got:
+        ids = want[r.digest, r.n_bytes]
+        named = [i for i in ids if i is not None] or [None]
+        assert (r.smallest, r.largest, r.group_size) == (named[0], named[-1], len(ids))
+
+
 def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
     a, b, c = "one two three four five six", "a text that no other row has", "said by rows without any id"
     docs = table(spark, [(5, a, "s"), (5, b, "s"), (9, a, "s"), (9, a, "s"), (None, a, "s"), (None, c, "s"), (None, c, "s")])
