@@ -18,8 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.main_text import extract_main_text
 from fleetlens.llm.shingles import byte_runs
 from fleetlens.llm.tables import match, read, stored, unused
+from fleetlens.llm.url_filter import host_of
 
 LANGUAGES = ("en", "de", "fr", "es")
 BUCKETS = 1 << 13
@@ -27,6 +29,8 @@ BUCKETS = 1 << 13
 TRIGRAMS_PER_OBSERVATION = 8.0
 # By how much (in log-likelihood) chance must explain a text better before it is no language.
 DOUBT = 2.0
+# The language that a page declares on its root element.
+ROOT_LANGUAGE = r"""(?i)<html(?:\s[^>]*?)?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]+)"""
 
 
 class Trigrams:
@@ -57,13 +61,13 @@ class Trigrams:
 def fit_trigrams(texts: DataFrame, languages: tuple[str, ...], texts_per_language: int) -> np.ndarray:
     """Log-probabilities of the trigram buckets in each language, and of chance in the last row.
 
-    ``texts`` has ``declared, text``; about ``texts_per_language`` of each language are used,
-    chosen by their hash.
+    ``texts`` has ``declared, text``; about ``texts_per_language`` rows of each language are
+    used, drawn one by one, so that a text found in many rows brings no more than its share.
     """
     declared = texts.where(F.col("declared").isin(*languages))
     numbers = {r["declared"]: r["n"] for r in declared.groupBy("declared").agg(F.count("*").alias("n")).collect()}
     share = F.coalesce(*[F.when(F.col("declared") == x, F.lit(texts_per_language / n)) for x, n in numbers.items()], F.lit(0.0))
-    chosen = declared.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * float(1 << 30))
+    chosen = declared.where(F.rand(seed=5) < share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams, counts = Trigrams(), np.zeros((len(languages), BUCKETS), np.int64)
@@ -165,6 +169,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _of_documents(read(spark, tables_dir, "documents"))
 
 
+def identify_page_languages(pages: DataFrame, id_col: str = "page_id", **options) -> DataFrame:
+    """``id, language, probability, accepted`` for each row of ``pages``, which has ``url`` and ``html``.
+
+    The main text speaks for itself; the root element's ``lang``, the host and the last
+    label of its name add what they are known for.  Pages without an address share one
+    prior, as do hosts that are numbers.  ``options`` go to ``identify_languages``.
+    """
+    host = host_of(F.col("url"))
+    suffix = F.regexp_extract(host, r"\.([^.0-9][^.]*)$", 1)
+    declared = F.regexp_extract("html", ROOT_LANGUAGE, 1)
+    told = pages.select(F.col(id_col).alias("id"), F.when(declared != "", declared).alias("declared"), host.alias("host"),
+                        F.when(suffix != "", suffix).alias("suffix"), "html")
+    return identify_languages(extract_main_text(told), "id", F.col("text"), F.col("declared"), F.col("host"), F.col("suffix"),
+                              **options).withColumnRenamed("id", id_col)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every stored page, from its text, markup and address."""
+    return identify_page_languages(read(spark, tables_dir, "pages"))
+
+
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents in one of the corpus's languages, each row judged for itself.
 

@@ -103,6 +103,26 @@ def test_languages(spark):
     assert [(r.doc_id, r.text) for r in kept] == [(-1, "the thing is that of the other")]
 
 
+def test_markup_host_and_suffix_decide_what_the_text_leaves_open(spark):
+    """Made up: pages in two languages, and pages whose few words are the same in both."""
+    said = {"de": "Die Messungen zeigen, dass der Fluss im Winter nicht mehr Wasser als im Sommer hat, und das ist {} Mal so.",
+            "fr": "Les mesures montrent que la rivière n'a pas plus d'eau en hiver qu'en été, et cela est vrai {} fois."}
+    page = lambda text, lang="": f"<!DOCTYPE html><html class=x{lang}><body><article><h1>{text}</h1><p>{text}</p></article>"
+    rows = [(i, f"https://{host}/{i}", page(said[lang].format(i), f" lang='{lang}-XX'"))
+            for lang, hosts in (("de", ("a.example", "www.eins.de", "www.zwei.de")), ("fr", ("b.example", "www.un.fr", "www.deux.fr")))
+            for host in hosts for i in range(60)]
+    open_ = "Taxi Radio 1234"
+    rows += [(1001, "http://a.example/x", page(open_)), (1002, "http://b.example/x", page(open_)),                  # known hosts
+             (1003, "http://new.de", page(open_)), (1004, "http://new.fr", page(open_)),                            # known suffixes
+             (1005, None, page(open_, " lang=de")), (1006, None, page(open_, ' xml:lang="FR"')),                   # declared
+             (1007, "http://www.eins.de/", page(said["fr"].format("mille"), " lang=de")),                            # the text knows better
+             (1008, "http://10.0.0.1/", None), (None, "", ""), (1009, "http://a.example", page("12 34"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumns({"text": F.lit("clash"), "host": F.lit("clash")})
+    found = language.identify_page_languages(pages, languages=("de", "fr")).where("page_id is null or page_id > 1000").collect()
+    got = {r.page_id: r.language for r in found}
+    assert got == {1001: "de", 1002: "fr", 1003: "de", 1004: "fr", 1005: "de", 1006: "fr", 1007: "fr", 1008: "und", 1009: "und", None: "und"}
+
+
 def test_chat_round_trip(spark):
     long = "word " * 5000
     # Made up: turns that imitate the template, nulls, ties and repeated rows.
