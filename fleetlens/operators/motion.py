@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_m
@@ -43,16 +43,12 @@ def _speed_columns(agg: DataFrame) -> DataFrame:
 def window_speed(fixes: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
     """Speed per vehicle and sliding window: displacement of first to last fix over the time between.
 
-    Fixes are first combined per vehicle and instant (first and last fix at
-    that instant in event order, and their number), which makes the instant a
-    unique order key within a vehicle.  Each instant is then copied into the
-    windows holding it and combined with fixed-width ``min_by``/``max_by``
-    buffers, so the windowed aggregate is hash-based and combined map-side
-    before its shuffle, whatever the number of pings in a window.
+    Fixes are dealt by vehicle and hour and combined there into panes, one for
+    each slide.  Only then is a pane copied into the windows that hold it, so
+    the copies, many for each fix, are combined by the task that makes them.
     """
-    per_instant = fixes.groupBy("vin", "time").agg(*_instant_aggs())
-    per_instant = per_instant.select("*", F.lit(-INF).alias("_wm"), F.lit(INF).alias("_wm_next"))
-    return _windowed(per_instant, window_s, slide_s)
+    panes = _panes(fixes.withColumn("_from", _pane(slide_s) + 1), window_s, slide_s)
+    return _windowed(panes.withColumn("_before", F.lit(None).cast("long")), window_s, slide_s)
 
 
 def window_speed_counted(
@@ -65,60 +61,73 @@ def window_speed_counted(
     open and is dropped from the rest.  ``watermark`` is the least watermark
     over the fix's copies, null when one arrived before any watermark.
 
-    Fixes of one vehicle and instant that differ in watermark are counted in a
-    window as a prefix in watermark order, so each (vehicle, instant,
-    watermark) row carries the running combination of that prefix and is
-    copied only into the windows where it is the last counted row.
+    Fixes of one pane that begin to count in different windows are counted as
+    a prefix in that order, so each row carries the running combination of its
+    prefix and is copied only into the windows where it is the last counted row.
     """
-    wm = F.coalesce(F.col("watermark"), F.lit(-INF))
-    per_wm = fixes_with_watermark.withColumn("_wm", wm).groupBy("vin", "time", "_wm").agg(*_instant_aggs())
-    w = Window.partitionBy("vin", "time").orderBy("_wm")
+    # Windows end at whole seconds: one ends after the watermark if it does after its whole part.
+    open_end = F.floor(F.floor("watermark") / slide_s) + 1
+    panes = _panes(fixes_with_watermark.withColumn("_from", F.greatest(_pane(slide_s) + 1, open_end)), window_s, slide_s)
+    w = Window.partitionBy("vin", "_span", "_pane").orderBy("_from")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix = per_wm.select(
-        "vin", "time", "_wm",
+    prefix = panes.select(
+        "vin", "_span", "_pane", "_from",
         F.sum("_n").over(run).alias("_n"),
         F.min("_first").over(run).alias("_first"),
         F.max("_last").over(run).alias("_last"),
-        F.coalesce(F.lead("_wm").over(w), F.lit(INF)).alias("_wm_next"),
+        F.lead("_from").over(w).alias("_before"),
     )
     return _windowed(prefix, window_s, slide_s)
 
 
-INF = float("inf")
+# Window ends that one task puts together for a vehicle: an hour of slides of 15 s.
+SPAN_SLIDES = 240
 
 
-def _instant_aggs():
-    return (F.count(F.lit(1)).alias("_n"),
-            F.min(F.struct("sequence", "latitude", "longitude")).alias("_first"),
-            F.max(F.struct("sequence", "latitude", "longitude")).alias("_last"))
+def _pane(slide_s: int) -> Column:
+    """The number of slides from 1970 to a fix; window ends are numbered alike."""
+    return F.floor(F.unix_micros(event_ts("time")) / (slide_s * 1_000_000))
 
 
-def _windowed(per_instant: DataFrame, window_s: int, slide_s: int) -> DataFrame:
-    """Copy each instant row into its windows and combine per (vehicle, window).
+def _panes(fixes: DataFrame, window_s: int, slide_s: int) -> DataFrame:
+    """Number, first and last of a vehicle's fixes in each pane that count from the window end ``_from`` on.
 
-    A row is used in a window when the window ends after ``_wm`` and no later
-    than ``_wm_next`` (epoch seconds); without watermarks these are -inf and
-    +inf, so every window holding the instant uses it.
+    A pane is found in each span of window ends that its windows reach.  As
+    many tasks as the session's shuffles have share the rows; they are not
+    merged by size, since every row grows into several windows there.
     """
-    slide_us, window_us = slide_s * 1_000_000, window_s * 1_000_000
-    rows = per_instant.select(
-        "vin", "time", "_n", "_wm", "_wm_next",
-        F.col("_first.latitude").alias("_a_la"), F.col("_first.longitude").alias("_a_lo"),
-        F.col("_last.latitude").alias("_z_la"), F.col("_last.longitude").alias("_z_lo"),
-        (F.floor(F.unix_micros(event_ts("time")) / slide_us) * slide_us).alias("_w0"),
-    )
-    copies = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(window_s // slide_s - 1))).alias("_k"))
-    ws = F.col("_w0") - F.col("_k") * slide_us
-    end_s = (ws + window_us) / 1e6
-    used = copies.withColumn("_ws", ws).where((end_s > F.col("_wm")) & (end_s <= F.col("_wm_next")))
-    agg = used.groupBy("vin", "_ws").agg(
+    last = _pane(slide_s) + window_s // slide_s
+    rows = (fixes.where(F.col("_from") <= last)
+            .select("vin", *PING_ORDER, "_from",
+                    F.explode(F.sequence(F.floor(F.col("_from") / SPAN_SLIDES), F.floor(last / SPAN_SLIDES))).alias("_span")))
+    tasks = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(tasks, "vin", "_span").groupBy("vin", "_span", _pane(slide_s).alias("_pane"), "_from")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*PING_ORDER)).alias("_first"), F.max(F.struct(*PING_ORDER)).alias("_last")))
+
+
+def _windowed(panes: DataFrame, window_s: int, slide_s: int) -> DataFrame:
+    """Copy each pane into its windows and combine them per vehicle and window.
+
+    A row is used in the windows from the end ``_from`` on and before the end
+    ``_before`` (null: all that hold the pane), so a pane is in a window once.
+    """
+    begin = F.greatest("_from", F.col("_span") * SPAN_SLIDES)
+    end = F.least(F.col("_pane") + window_s // slide_s, F.col("_before") - 1, (F.col("_span") + 1) * SPAN_SLIDES - 1)
+    rows = panes.select(
+        "vin", "_span", "_pane", "_n", begin.alias("_begin"), end.alias("_end"),
+        *[F.col(f"{fix}.{c}").alias(f"{fix}_{c}") for fix in ("_first", "_last") for c in ("time", "latitude", "longitude")],
+    ).where("_begin <= _end")
+    copies = rows.withColumn("_w", F.explode(F.sequence("_begin", "_end")))
+    agg = copies.groupBy("vin", "_span", "_w").agg(
         F.sum("_n").alias("pings"),
-        F.min("time").alias("_ft"), F.min_by("_a_la", "time").alias("_fla"), F.min_by("_a_lo", "time").alias("_flo"),
-        F.max("time").alias("_lt"), F.max_by("_z_la", "time").alias("_lla"), F.max_by("_z_lo", "time").alias("_llo"),
+        F.min("_first_time").alias("_ft"), F.min_by("_first_latitude", "_pane").alias("_fla"),
+        F.min_by("_first_longitude", "_pane").alias("_flo"),
+        F.max("_last_time").alias("_lt"), F.max_by("_last_latitude", "_pane").alias("_lla"),
+        F.max_by("_last_longitude", "_pane").alias("_llo"),
     )
     return _speed_columns(agg.select(
-        "vin", F.timestamp_micros("_ws").alias("window_start"),
-        F.timestamp_micros(F.col("_ws") + window_us).alias("window_end"),
+        "vin", F.timestamp_seconds(F.col("_w") * slide_s - window_s).alias("window_start"),
+        F.timestamp_seconds(F.col("_w") * slide_s).alias("window_end"),
         "pings", "_ft", "_fla", "_flo", "_lt", "_lla", "_llo"))
 
 
