@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 RANGE_BYTES = 32 << 20
+# A further file costs a task about as much as reading so many bytes.
+OPEN_BYTES = 1 << 16
 # Bytes read at once in search of the start of a line.
 LOOK_BACK = 1 << 16
 
@@ -47,9 +49,11 @@ def lines_ending_in(file, begin: int, end: int) -> tuple[list[int], list[bytes]]
     return positions, lines
 
 
-class ByteRange(InputPartition):
-    def __init__(self, name: str, begin: int, end: int):
-        self.name, self.begin, self.end = name, begin, end
+class ByteRanges(InputPartition):
+    """What one task reads: ``(file name, begin, end)`` of one range or of several short ones."""
+
+    def __init__(self, ranges: list[tuple[str, int, int]]):
+        self.ranges = ranges
 
 
 class TailReader(DataSourceStreamReader):
@@ -66,18 +70,27 @@ class TailReader(DataSourceStreamReader):
         files = system.get_file_info(FileSelector(folder, allow_not_found=True))
         return {f.base_name: f.size for f in files if f.is_file and f.base_name[0] not in "._"}
 
-    def partitions(self, start: dict, end: dict) -> list[ByteRange]:
-        return [ByteRange(name, at, min(at + self.range_bytes, size)) for name, size in sorted(end.items())
-                for at in range(start.get(name, 0), size, self.range_bytes)]
-
-    def read(self, partition: ByteRange) -> Iterator:
+    def partitions(self, start: dict, end: dict) -> list[ByteRanges]:
+        parts, room = [], 0
+        for name, size in sorted(end.items()):
+            for at in range(start.get(name, 0), size, self.range_bytes):
+                upto = min(at + self.range_bytes, size)
+                if upto - at > room:
+                    parts.append(ByteRanges([]))
+                    room = self.range_bytes
+                parts[-1].ranges.append((name, at, upto))
+                room -= upto - at + OPEN_BYTES
+        return parts
+
+    def read(self, partition: ByteRanges) -> Iterator:
         import pyarrow as pa
 
         system, folder = _file_system(self.path)
-        with system.open_input_file(f"{folder}/{partition.name}") as file:
-            positions, lines = lines_ending_in(file, partition.begin, partition.end)
-        yield pa.RecordBatch.from_arrays([pa.array([partition.name] * len(lines), pa.string()), pa.array(positions, pa.int64()), pa.array(lines, pa.binary())],
-                                         names=["file_name", "position", "line"])
+        for name, begin, end in partition.ranges:
+            with system.open_input_file(f"{folder}/{name}") as file:
+                positions, lines = lines_ending_in(file, begin, end)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(lines), pa.string()), pa.array(positions, pa.int64()), pa.array(lines, pa.binary())],
+                                             names=["file_name", "position", "line"])
 
     def commit(self, end: dict) -> None:
         pass

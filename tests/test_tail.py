@@ -46,3 +46,11 @@ def test_files_that_grow_between_runs(spark, tmp_path):
     assert sorted((r.file_name, r.position) for r in [*pings, *rejects]) == sorted((name, at) for name, at, _ in lines)
     assert sorted((r.file_name, r.position, r.vin, r.latitude) for r in pings) == sorted(
         (name, at, line.decode().split(",")[0], float(line.split(b",")[1])) for name, at, line in lines if line.count(b",") == 3)
+
+
+def test_many_short_files_share_tasks():
+    reader = tail.TailReader({"path": "/", "range_bytes": str(1 << 20)})
+    sizes = {f"{i:03}": 100 for i in range(160)} | {"large": 3 << 20}
+    ranges = [r for part in reader.partitions({}, sizes) for r in part.ranges]
+    assert len(reader.partitions({}, sizes)) <= 14
+    assert sorted(ranges) == sorted([(f"{i:03}", 0, 100) for i in range(160)] + [("large", i << 20, (i + 1) << 20) for i in range(3)])
