@@ -18,6 +18,11 @@ def test_counted_windows_are_combined_where_they_are_made(spark):
     assert plan.index("Generate explode(sequence(_begin") < plan.index("Exchange")
 
 
+def test_windows_are_combined_where_they_are_made(spark):
+    plan = _plan(motion.window_speed(spark.createDataFrame([("a", 0.0, 1, 35.0, -80.0, None)], FIXES)))
+    assert plan.index("Generate explode(sequence(_begin") < plan.index("Exchange")
+
+
 def test_late_fixes_count_in_the_windows_still_open(spark):
     rows = [("a", 14.0, 1, 35.0, -80.0, None), ("a", 1.0, 2, 35.0, -80.1, 60.0), ("a", 2.0, 3, 35.0, -80.2, 239.5), ("a", 3.0, 4, 35.0, -80.3, 240.0)]
     got = motion.window_speed_counted(spark.createDataFrame(rows, FIXES)).selectExpr("unix_seconds(window_end) e", "pings", "seconds").collect()
