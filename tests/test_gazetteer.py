@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fleetlens.operators import gazetteer
 from fleetlens.operators.gazetteer import nearest_place
 from fleetlens.operators.spatial import nearest_city
 
@@ -64,3 +65,17 @@ def test_city_table_too_large_to_ship(spark):
     for r in nearest_city(points, cities).collect():
         d = _metres(r.latitude, r.longitude, where[:, 0], where[:, 1])
         assert r.distance_m == pytest.approx(d.min(), abs=1e-3) and d[int(r.city[1:])] == pytest.approx(d.min(), abs=1e-3)
+
+
+def test_most_pings_are_settled_in_their_tile(spark, monkeypatch):
+    rng, walked = np.random.default_rng(11), []
+    where = np.column_stack([rng.uniform(34, 36, 6000), rng.uniform(-81, -79, 6000)])
+    asked = np.column_stack([rng.uniform(34, 36, 500), rng.uniform(-81, -79, 500)])
+    tree = gazetteer._nearest_in_tree
+    monkeypatch.setattr(gazetteer, "_nearest_in_tree", lambda pings, *rest: walked.append(pings.count()) or tree(pings, *rest))
+    places = spark.createDataFrame([(i, f"n{i}", float(a), float(b)) for i, (a, b) in enumerate(where)], PLACES)
+    points = spark.createDataFrame([(str(i), float(a), float(b)) for i, (a, b) in enumerate(asked)], POINTS)
+    got = nearest_place(points, places, tile_places=3000).collect()
+    assert len(got) == 500 and walked[0] < 150
+    for r in got:
+        assert r.place_id == _metres(r.latitude, r.longitude, where[:, 0], where[:, 1]).argmin()
