@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from fleetlens.operators.sites import site_visits, smallest_sites
+from fleetlens.operators.sites import _grids, site_visits, smallest_sites
 
 
 def made_up(spark):
@@ -34,3 +34,19 @@ def test_lookup_and_visits(spark):
     for width in (20.0, 300.0, 1e9):
         assert sorted(map(list, site_visits(fix_table, site_table, width).collect())) == sorted(visits)
     assert site_visits(fix_table, site_table.limit(0)).collect() == []
+
+
+def test_widths_share_grids_and_size_need_not_follow_width(spark):
+    rng, sites = random.Random(9), []
+    for i in range(300):
+        half, la, lo = 2.0 ** rng.randrange(-8, 3), rng.uniform(-20, 20), rng.uniform(-20, 20)
+        sites.append((i, float(rng.randrange(5)), la - half, la + half, lo - half, lo + half))
+    table = spark.createDataFrame(sites, "site_id long, size double, min_latitude double, max_latitude double, min_longitude double, max_longitude double")
+    levels = table.selectExpr("*", "int(round(log2(max_latitude - min_latitude))) level")
+    assert len(_grids(levels, 8)) < levels.select("level").distinct().count() / 2
+    points = [(rng.uniform(-20, 20), rng.uniform(-20, 20)) for _ in range(200)]
+    expected = {p: min((s[1], s[0]) for s in inside)[1] for p in points
+                if (inside := [s for s in sites if s[2] < p[0] < s[3] and s[4] < p[1] < s[5]])}
+    for cell_sites in (0, 8):
+        found = smallest_sites(spark.createDataFrame(points, "latitude double, longitude double"), table, cell_sites)
+        assert {(r.latitude, r.longitude): r.site_id for r in found.collect()} == expected
