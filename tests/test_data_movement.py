@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlens.operators import motion
+from fleetlens.operators import console, motion
 
 FIXES = "vin string, time double, sequence long, latitude double, longitude double, watermark double"
 
@@ -28,3 +28,9 @@ def test_late_fixes_count_in_the_windows_still_open(spark):
     got = motion.window_speed_counted(spark.createDataFrame(rows, FIXES)).selectExpr("unix_seconds(window_end) e", "pings", "seconds").collect()
     expected = {end: (1 + (end > 60) + (end > 239.5), 13.0 if end > 60 else 0.0) for end in range(15, 241, 15)}
     assert {r.e: (r.pings, r.seconds) for r in got} == expected
+
+
+def test_console_matches_leave_python_as_arrays(spark):
+    state = spark.createDataFrame([("a", 1.0, None)], "vin string, latitude double, status string")
+    plan = _plan(console.replay_commands(state, [(1, "select", "latitude > 0"), (2, "deselect", "status = 'SELECTED'")]))
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
