@@ -102,17 +102,17 @@ def speeding_report(spark: SparkSession, tables_dir: str, ceiling: float = 100.0
     An incident is a run of speed windows over the limit without a break.  Speeds above
     ``ceiling``, in metres per second, come from false fixes and are none.
     """
-    fixes = distinct_fixes(read_table(spark, tables_dir, "ping_log")).withColumn("watermark", F.lit(float("-inf")))
-    speeds = window_speeds(panes(fixes), float("-inf"), float("inf"))
+    log = read_table(spark, tables_dir, "ping_log").where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    speeds = window_speeds(panes(log.withColumn("watermark", F.lit(float("-inf")))), float("-inf"), float("inf"))
     fast = speeds.where((F.col("speed") > SPEED_LIMIT_MS) & (F.col("speed") <= ceiling))
     # A vehicle has one window in each slide, however many pings.
     nth = F.row_number().over(Window.partitionBy("vin").orderBy("window_end"))
     incidents = (fast.withColumn("run", F.unix_seconds("window_end") - nth * SLIDE_SECONDS).groupBy("vin", "run")
                  .agg(F.min("window_end").alias("first_window_end"), F.max("window_end").alias("last_window_end"), F.count("*").alias("windows"),
-                      F.max("speed").alias("top_speed"), F.min_by("last", "window_end").alias("place")))
-    placed = incidents.select("*", F.col("place.latitude").alias("latitude"), F.col("place.longitude").alias("longitude")).drop("run", "place")
+                      F.max("speed").alias("top_speed"), F.min_by("latitude", "window_end").alias("latitude"),
+                      F.min_by("longitude", "window_end").alias("longitude")).drop("run"))
     registry = read_table(spark, tables_dir, "vehicle_registry").select("vin", "year", "make", "model")
-    return nearest_city(placed, cities(spark, tables_dir)).drop("distance_m").join(registry, "vin", "left")
+    return nearest_city(incidents, cities(spark, tables_dir)).drop("distance_m").join(registry, "vin", "left")
 
 
 def beta_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlens.operators import console, motion
+from fleetlens.operators import console, motion, panes
 
 FIXES = "vin string, time double, sequence long, latitude double, longitude double, watermark double"
 
@@ -23,6 +23,19 @@ def test_windows_are_combined_where_they_are_made(spark):
     assert plan.index("Generate explode(sequence(_begin") < plan.index("Exchange")
 
 
+def test_windows_of_panes_are_combined_where_they_are_made(spark):
+    fixes = spark.createDataFrame([("a", 0.0, 1, 35.0, -80.0, float("-inf"))], FIXES)
+    plan = _plan(panes.window_speeds(panes.panes(fixes), float("-inf"), float("inf")))
+    assert plan.index("Generate explode(sequence(_begin") < plan.index("Exchange")
+
+
+def test_only_windows_around_a_change_of_verdict_leave_their_span(spark):
+    speeds = [10.0, 10.0, 10.0, 50.0, 50.0, 50.0, None, 10.0]
+    rows = spark.createDataFrame([("a", 0, n, v) for n, v in enumerate(speeds)], "vin string, span long, n long, speed double")
+    turns = panes.verdict_turns(rows.selectExpr("vin", "span", "timestamp_seconds(n) window_end", "speed"))
+    assert sorted(r.n for r in turns.selectExpr("unix_seconds(window_end) n").collect()) == [0, 2, 3, 5, 7]
+
+
 def test_late_fixes_count_in_the_windows_still_open(spark):
     rows = [("a", 14.0, 1, 35.0, -80.0, None), ("a", 1.0, 2, 35.0, -80.1, 60.0), ("a", 2.0, 3, 35.0, -80.2, 239.5), ("a", 3.0, 4, 35.0, -80.3, 240.0)]
     got = motion.window_speed_counted(spark.createDataFrame(rows, FIXES)).selectExpr("unix_seconds(window_end) e", "pings", "seconds").collect()
