@@ -59,19 +59,22 @@ def previous_in_order(
     along that order.  The first row of each key gets nulls.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    w = Window.partitionBy(*keys, bucket).orderBy(*order)
-    rows = df.withColumn("_prev", F.lag(F.struct(*carry)).over(w))
+    # The slice of a key is one value that is never null.  So neither side of the join below gets a
+    # filter of its own, and rows and summaries are made from one exchange of the same rows.
+    columns = [F.col(f"_part.{c}").alias(c) if c in (*keys, bucket) else F.col(c) for c in df.columns]
+    dealt = df.select(F.struct(*keys, bucket).alias("_part"), *[c for c in df.columns if c not in (*keys, bucket)]).repartition("_part")
+    rows = dealt.withColumn("_prev", F.lag(F.struct(*carry)).over(Window.partitionBy("_part").orderBy(*order)))
 
     last = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                     *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
-    summaries = df.groupBy(*keys, bucket).agg(F.max(last).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(bucket)
-    before = summaries.select(*keys, bucket, F.lag("_last").over(wb).alias("_before"))
+    summaries = dealt.groupBy("_part").agg(F.max(last).alias("_last"))
+    wb = Window.partitionBy(*[f"_part.{k}" for k in keys]).orderBy(f"_part.{bucket}")
+    before = summaries.select("_part", F.lag("_last").over(wb).alias("_before"))
 
-    joined = rows.join(before, [*keys, bucket], "left")
+    joined = rows.join(before, "_part", "left")
     first_in_bucket = F.col("_prev").isNull()
     return joined.select(
-        *df.columns,
+        *columns,
         *[F.when(first_in_bucket, F.col("_before")[f"_c{i}"]).otherwise(F.col("_prev")[c]).alias(prefix + c)
           for i, c in enumerate(carry)],
     )

@@ -36,6 +36,14 @@ def test_only_windows_around_a_change_of_verdict_leave_their_span(spark):
     assert sorted(r.n for r in turns.selectExpr("unix_seconds(window_end) n").collect()) == [0, 2, 3, 5, 7]
 
 
+def test_ordered_rows_are_sent_once(spark):
+    rows = spark.createDataFrame([("a", 100.0 * n, n, 35.0, n / 1000, None) for n in range(9)], FIXES).drop("watermark")
+    legs = motion.leg_distances(rows)
+    legs.collect()
+    # The summaries of the slices of time read what the rows' exchange has written.
+    assert "ReusedExchange" in _plan(legs)
+
+
 def test_late_fixes_count_in_the_windows_still_open(spark):
     rows = [("a", 14.0, 1, 35.0, -80.0, None), ("a", 1.0, 2, 35.0, -80.1, 60.0), ("a", 2.0, 3, 35.0, -80.2, 239.5), ("a", 3.0, 4, 35.0, -80.3, 240.0)]
     got = motion.window_speed_counted(spark.createDataFrame(rows, FIXES)).selectExpr("unix_seconds(window_end) e", "pings", "seconds").collect()
