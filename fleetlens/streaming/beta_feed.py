@@ -3,9 +3,9 @@
 The feed answers ``poll(since, limit)`` with at most ``limit`` pings whose
 sequence is greater than ``since``, in sequence order.  The source's offset is
 the cursor: the highest sequence taken.  Each micro-batch covers the cursor
-range ``(start, end]`` and is split into one input partition per page of at
-most ``page_limit`` sequences, fetched on the executors; the driver only probes
-for the head of the feed with one-ping polls.  Offsets are saved in the query
+range ``(start, end]`` and is split into input partitions of one or, in large
+batches, several pages of at most ``page_limit`` sequences, fetched on the
+executors; the driver only probes for the head of the feed with one-ping polls.  Offsets are saved in the query
 checkpoint, so a restart resumes at the saved cursor, and a failed fetch fails
 the task, which Spark retries at the same cursor.
 
@@ -29,6 +29,8 @@ MIN_POLL_INTERVAL_S = 2.0
 # Pages admitted per micro-batch: with the ingest's 10 s trigger, five pages
 # keep the feed's rate of one 200-ping poll per 2 s on average.
 PAGES_PER_BATCH = 5
+# Input partitions per micro-batch: each carries the source's code, and the driver holds them all.
+PARTITIONS_PER_BATCH = 1000
 
 
 def http_fetch(since: int, limit: int, options: dict) -> list[dict]:
@@ -43,7 +45,7 @@ def http_fetch(since: int, limit: int, options: dict) -> list[dict]:
     return pings
 
 
-class FeedPage(InputPartition):
+class FeedPages(InputPartition):
     def __init__(self, since: int, until: int):
         self.since, self.until = since, until
 
@@ -113,13 +115,15 @@ class BetaFeedReader(DataSourceStreamReader):
         if first is None or first > e:
             return []
         s = max(s, first - 1)
-        return [FeedPage(p, min(p + self.page_limit, e)) for p in range(s, e, self.page_limit)]
+        pages = -(-(e - s) // self.page_limit)
+        width = self.page_limit * -(-pages // PARTITIONS_PER_BATCH)
+        return [FeedPages(p, min(p + width, e)) for p in range(s, e, width)]
 
-    def read(self, partition: FeedPage):
+    def read(self, partition: FeedPages):
         since = partition.since
         while since < partition.until:
             before = since
-            for ping in self.fetch(since, partition.until - since, self.options):
+            for ping in self.fetch(since, min(self.page_limit, partition.until - since), self.options):
                 seq = int(ping["sequence"])
                 if since < seq <= partition.until:
                     since, codes = seq, ping.get("obd_codes")

@@ -36,3 +36,18 @@ def test_cursor_reads_each_ping_once_across_restarts(spark, tmp_path):
     by_seq = {r.sequence: r for r in spark.read.parquet(out).collect()}
     assert by_seq[first + 5].vin == "B2" and by_seq[first + 5].obd_codes == []
     assert by_seq[first + 4].obd_codes is None
+
+
+def test_a_large_batch_has_few_partitions_and_small_polls():
+    polls = []
+
+    def answer(since, limit, options):
+        polls.append(limit)
+        return [{"sequence": n} for n in range(since + 1, min(since + limit, 1_000_000) + 1)]
+
+    reader = beta_feed.BetaFeedReader({"min_poll_interval": "0"}, answer)
+    parts = reader.partitions({"cursor": 0}, {"cursor": 1_000_000})
+    assert len(parts) <= beta_feed.PARTITIONS_PER_BATCH
+    assert [(p.since, p.until) for p in parts] == list(zip([0, *[p.until for p in parts]], [p.until for p in parts]))
+    assert [row[0] for row in reader.read(parts[1])] == list(range(parts[1].since + 1, parts[1].until + 1))
+    assert max(polls) <= beta_feed.PAGE_LIMIT
