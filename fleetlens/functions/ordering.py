@@ -52,18 +52,20 @@ def previous_in_order(
     order: Sequence[str],
     carry: Sequence[str],
     prefix: str = "prev_",
+    once: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 
     Rows are ordered by ``order`` within ``keys``; ``bucket`` must never decrease
-    along that order.  The first row of each key gets nulls.
+    along that order.  The first row of each key gets nulls.  With ``once`` equal
+    rows count as one; they meet in the slice of their key anyway.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     # The slice of a key is one value that is never null.  So neither side of the join below gets a
     # filter of its own, and rows and summaries are made from one exchange of the same rows.
     columns = [F.col(f"_part.{c}").alias(c) if c in (*keys, bucket) else F.col(c) for c in df.columns]
     dealt = df.select(F.struct(*keys, bucket).alias("_part"), *[c for c in df.columns if c not in (*keys, bucket)]).repartition("_part")
-    rows = dealt.withColumn("_prev", F.lag(F.struct(*carry)).over(Window.partitionBy("_part").orderBy(*order)))
+    rows = (dealt.distinct() if once else dealt).withColumn("_prev", F.lag(F.struct(*carry)).over(Window.partitionBy("_part").orderBy(*order)))
 
     last = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                     *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])

@@ -18,11 +18,11 @@ MILEAGE_LIMIT_M = 20_000.0
 def leg_distances(fixes: DataFrame, bucket_seconds: float = EVENT_BUCKET_SECONDS) -> DataFrame:
     """Haversine metres from each vehicle's previous fix, in event order.
 
-    ``fixes`` are distinct positioned pings (see ``pings.distinct_fixes``).  The
-    first fix of a vehicle has null ``prev_time`` and ``metres``.
+    ``fixes`` are positioned pings; equal ones count once.  The first fix of a
+    vehicle has null ``prev_time`` and ``metres``.
     """
-    b = fixes.withColumn("_b", time_bucket("time", bucket_seconds))
-    prev = previous_in_order(b, ["vin"], "_b", PING_ORDER, ["time", "latitude", "longitude"])
+    b = fixes.select("vin", *PING_ORDER, time_bucket("time", bucket_seconds).alias("_b"))
+    prev = previous_in_order(b, ["vin"], "_b", PING_ORDER, ["time", "latitude", "longitude"], once=True)
     return prev.select(
         "vin", "time", "sequence", "latitude", "longitude", "prev_time",
         haversine_m("prev_latitude", "prev_longitude", "latitude", "longitude").alias("metres"),
@@ -33,40 +33,44 @@ def _speed_columns(agg: DataFrame) -> DataFrame:
     dist = haversine_m("_fla", "_flo", "_lla", "_llo")
     seconds = F.col("_lt") - F.col("_ft")
     return agg.select(
-        "vin", "window_start", "window_end", "pings",
+        "vin", "span", "window_start", "window_end", "pings",
         dist.alias("distance_m"),
         seconds.alias("seconds"),
         F.when(seconds != 0, dist / seconds).alias("speed"),
     )
 
 
-def window_speed(fixes: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+def window_speed(fixes: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS, spans: bool = False) -> DataFrame:
     """Speed per vehicle and sliding window: displacement of first to last fix over the time between.
 
-    Fixes are dealt by vehicle and hour and combined there into panes, one for
-    each slide.  Only then is a pane copied into the windows that hold it, so
-    the copies, many for each fix, are combined by the task that makes them.
+    ``fixes`` may repeat: equal ones count once.  They are dealt by vehicle and
+    hour and combined there into panes, one for each slide.  Only then is a pane
+    copied into the windows that hold it, so the copies, many for each fix, are
+    combined by the task that makes them.  With ``spans`` the result keeps
+    ``span``, the number of that hour.
     """
     panes = _panes(fixes.withColumn("_from", _pane(slide_s) + 1), window_s, slide_s)
-    return _windowed(panes.withColumn("_before", F.lit(None).cast("long")), window_s, slide_s)
+    speeds = _windowed(panes.withColumn("_before", F.lit(None).cast("long")), window_s, slide_s)
+    return speeds if spans else speeds.drop("span")
 
 
 def window_speed_counted(
-    fixes_with_watermark: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS
+    fixes_with_watermark: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS, spans: bool = False
 ) -> DataFrame:
     """Window speed where a fix counts in a window only if the window ended after its arrival watermark.
 
     This is the result a streaming query with an event-time watermark reaches
     once every window has closed: a late fix still updates windows that are
-    open and is dropped from the rest.  ``watermark`` is the least watermark
-    over the fix's copies, null when one arrived before any watermark.
+    open and is dropped from the rest.  ``watermark`` is null before there is
+    any.  Of a fix that repeats, the copy with the least watermark counts.
 
     Fixes of one pane that begin to count in different windows are counted as
     a prefix in that order, so each row carries the running combination of its
     prefix and is copied only into the windows where it is the last counted row.
     """
     panes = _panes(fixes_with_watermark.withColumn("_from", F.greatest(_pane(slide_s) + 1, open_end("watermark", slide_s))), window_s, slide_s)
-    return _windowed(counted_prefixes(panes), window_s, slide_s)
+    speeds = _windowed(counted_prefixes(panes), window_s, slide_s)
+    return speeds if spans else speeds.drop("span")
 
 
 def open_end(watermark: str | Column, slide_s: int) -> Column:
@@ -90,6 +94,8 @@ def counted_prefixes(panes: DataFrame) -> DataFrame:
 
 # Window ends that one task puts together for a vehicle: an hour of slides of 15 s.
 SPAN_SLIDES = 240
+# Tasks for each partition of the session's shuffles: a task holds all its windows at once, several for each fix it reads.
+TASKS_PER_PARTITION = 4
 
 
 def _pane(slide_s: int) -> Column:
@@ -100,23 +106,25 @@ def _pane(slide_s: int) -> Column:
 def _panes(fixes: DataFrame, window_s: int, slide_s: int) -> DataFrame:
     """Number, first and last of a vehicle's fixes in each pane that count from the window end ``_from`` on.
 
-    A pane is found in each span of window ends that its windows reach.  As
-    many tasks as the session's shuffles have share the rows; they are not
-    merged by size, since every row grows into several windows there.
+    A pane is found in each span of window ends that its windows reach, and so
+    are all copies of a fix: they meet there without an exchange of their own.
+    Several times as many tasks as the session's shuffles have share the rows; they
+    are not merged by size, since every row grows into several windows there.
     """
     last = _pane(slide_s) + window_s // slide_s
     rows = (fixes.where(F.col("_from") <= last)
             .select("vin", *PING_ORDER, "_from",
                     F.explode(F.sequence(F.floor(F.col("_from") / SPAN_SLIDES), F.floor(last / SPAN_SLIDES))).alias("_span")))
-    tasks = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartition(tasks, "vin", "_span").groupBy("vin", "_span", _pane(slide_s).alias("_pane"), "_from")
+    tasks = TASKS_PER_PARTITION * int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = rows.repartition(tasks, "vin", "_span").groupBy("vin", "_span", *PING_ORDER).agg(F.min("_from").alias("_from"))
+    return (once.groupBy("vin", "_span", _pane(slide_s).alias("_pane"), "_from")
             .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*PING_ORDER)).alias("_first"), F.max(F.struct(*PING_ORDER)).alias("_last")))
 
 
 def _windowed(panes: DataFrame, window_s: int, slide_s: int) -> DataFrame:
     """Speed of the windows that panes are in."""
     return _speed_columns(window_edges(panes, window_s, slide_s).select(
-        "vin", F.timestamp_seconds(F.col("_w") * slide_s - window_s).alias("window_start"),
+        "vin", F.col("_span").alias("span"), F.timestamp_seconds(F.col("_w") * slide_s - window_s).alias("window_start"),
         F.timestamp_seconds(F.col("_w") * slide_s).alias("window_end"),
         "pings", "_ft", "_fla", "_flo", "_lt", "_lla", "_llo"))
 

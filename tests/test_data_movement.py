@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from fleetlens.operators import console, motion, panes
+from pyspark.sql import functions as F
+
+from fleetlens.operators import console, motion, panes, pings
+from fleetlens.operators.status import speed_status_changes, status_fold
+from fleetlens.plans import monitors
+from fleetlens.sources.tables import read_table
 
 FIXES = "vin string, time double, sequence long, latitude double, longitude double, watermark double"
 
@@ -55,3 +60,9 @@ def test_console_matches_leave_python_as_arrays(spark):
     state = spark.createDataFrame([("a", 1.0, None)], "vin string, latitude double, status string")
     plan = _plan(console.replay_commands(state, [(1, "select", "latitude > 0"), (2, "deselect", "status = 'SELECTED'")]))
     assert "MapInArrow" in plan and "MapInPandas" not in plan
+
+
+def test_repeated_fixes_meet_where_their_windows_are_made(spark):
+    speeds = motion.window_speed(spark.createDataFrame([("a", 0.0, 1, 35.0, -80.0, None)] * 3, FIXES))
+    assert _plan(speeds).count("Exchange") == 1
+    assert [r.pings for r in speeds.collect()] == [1] * 16
