@@ -66,3 +66,11 @@ def test_repeated_fixes_meet_where_their_windows_are_made(spark):
     speeds = motion.window_speed(spark.createDataFrame([("a", 0.0, 1, 35.0, -80.0, None)] * 3, FIXES))
     assert _plan(speeds).count("Exchange") == 1
     assert [r.pings for r in speeds.collect()] == [1] * 16
+
+
+def test_whole_watermarks_leave_the_log_where_it_is(spark, tables_odd):
+    log = read_table(spark, tables_odd, "ping_log")
+    got = pings.whole_watermarks(log, 15)
+    assert "hashpartitioning" not in _plan(got)
+    want = pings.arrival_watermarks(log).withColumn("watermark", F.floor(F.col("watermark") / 15) * 15.0).drop("on_time")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
