@@ -74,3 +74,11 @@ def test_whole_watermarks_leave_the_log_where_it_is(spark, tables_odd):
     assert "hashpartitioning" not in _plan(got)
     want = pings.arrival_watermarks(log).withColumn("watermark", F.floor(F.col("watermark") / 15) * 15.0).drop("on_time")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_windows_between_turns_change_no_status(spark, tables_small):
+    turns, windows = (f(spark, tables_small).cache() for f in (monitors.window_turns, monitors.window_speed))
+    assert 0 < turns.count() < windows.count() / 2
+    start = windows.select("vin", F.lit("SELECTED").alias("status")).distinct()
+    got, want = (speed_status_changes(speeds, start) for speeds in (turns, windows))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()
