@@ -144,7 +144,7 @@ def _fold(spark, tables_dir, speeds):
 
 
 def vehicle_status_fold(spark, tables_dir):
-    return _fold(spark, tables_dir, M.window_speed(spark, tables_dir))[1]
+    return _fold(spark, tables_dir, M.window_turns(spark, tables_dir))[1]
 
 
 def alert_log_rows(spark, tables_dir, geofence=None, crashes=None, mileage=None):

@@ -82,3 +82,13 @@ def test_windows_between_turns_change_no_status(spark, tables_small):
     start = windows.select("vin", F.lit("SELECTED").alias("status")).distinct()
     got, want = (speed_status_changes(speeds, start) for speeds in (turns, windows))
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()
+
+
+def test_windows_between_turns_leave_the_last_status(spark):
+    speeds = spark.createDataFrame([("a", 0, n, v) for n, v in enumerate([50.0, 50.0, 50.0, 10.0, 10.0, 10.0])], "vin string, span long, time long, speed double")
+    turns = panes.verdict_turns(speeds.withColumn("window_end", F.timestamp_seconds("time"))).select("vin", F.unix_seconds("window_end").alias("time"), "speed")
+    state = spark.createDataFrame([("a", "", None)], "vin string, status string, note string")
+    crashes = spark.createDataFrame([], "vin string, time double, note string")
+    for time in range(-1, 7):  # an operator's mark before, amid and after the windows
+        marks = spark.createDataFrame([("a", float(time), 1, "SELECTED")], "vin string, time double, seq long, status string")
+        assert status_fold(state, crashes, marks, turns).collect() == status_fold(state, crashes, marks, speeds).collect()
