@@ -92,3 +92,11 @@ def test_windows_between_turns_leave_the_last_status(spark):
     for time in range(-1, 7):  # an operator's mark before, amid and after the windows
         marks = spark.createDataFrame([("a", float(time), 1, "SELECTED")], "vin string, time double, seq long, status string")
         assert status_fold(state, crashes, marks, turns).collect() == status_fold(state, crashes, marks, speeds).collect()
+
+
+def test_pings_on_time_are_those_of_the_exact_watermark(spark, tables_odd):
+    log = read_table(spark, tables_odd, "ping_log")
+    got, want = pings.on_time_pings(log), pings.arrival_watermarks(log).where("on_time").select(*log.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    # Only pings close to the watermark are brought together by their arrival.
+    assert "Union" in _plan(got)
