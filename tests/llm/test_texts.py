@@ -7,6 +7,7 @@ import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,3 +198,10 @@ def test_url_lists_as_of_fetch_time(spark):
     assert got == [(1, True, 0), (2, False, 1), (3, False, 2), (4, True, 0), (5, False, 1), (6, True, 0), (7, True, 0), (8, True, 0), (8, True, 0)]
     assert url_filter.filter_captures(table, lists.limit(0)).where("not allowed").count() == 0
     assert url_filter.filter_captures(table.limit(0), lists).collect() == []
+
+
+def test_language_evidence_is_made_for_few_texts_at_once():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "text": ["the same words", None] * 500})
+    found = list(language._text_evidence(np.zeros((5, language.BUCKETS)))(iter([batch])))
+    assert max(map(len, found)) <= 256
+    assert pa.Table.from_batches(found)["id"].to_pylist() == list(range(1000))
